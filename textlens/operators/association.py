@@ -50,10 +50,16 @@ def contingency(df: DataFrame, counting: str = "document") -> DataFrame:
     mode ``a`` and ``T`` count occurrences while ``C`` and ``N`` count rows,
     and ``n00 = N - T - C - a``, which can be negative.
     """
-    pairs = pair_counts(df, counting)
+    return contingency_from_counts(pair_counts(df, counting), category_counts(df), counting)
+
+
+def contingency_from_counts(pairs: DataFrame, categories: DataFrame,
+                            counting: str = "document") -> DataFrame:
+    """The 2x2 tables from pair counts ``(term, category, a)`` and category
+    sizes ``(category, C, N)``; shared by the batch and streaming jobs."""
     # T is summed from the pair counts rather than recounted from the text.
     pairs = pairs.withColumn("T", F.sum("a").over(Window.partitionBy("term")))
-    joined = pairs.join(category_counts(df), "category")
+    joined = pairs.join(categories, "category")
     sign = 1 if counting == "document" else -1
     return joined.select(
         "term", "category", "a", "T", "C", "N",
@@ -66,7 +72,10 @@ def contingency(df: DataFrame, counting: str = "document") -> DataFrame:
 
 def chi_square_scores(df: DataFrame, counting: str = "document") -> DataFrame:
     """Chi-square per observed pair, unranked; null on a zero denominator."""
-    cells = contingency(df, counting)
+    return with_chi_square(contingency(df, counting))
+
+
+def with_chi_square(cells: DataFrame) -> DataFrame:
     return cells.withColumn("chi2", chi_square_2x2("n11", "n10", "n01", "n00", total="N"))
 
 

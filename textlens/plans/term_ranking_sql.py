@@ -145,3 +145,6 @@ dict_line AS (
 all_lines AS (SELECT * FROM cat_lines UNION ALL SELECT * FROM dict_line)
 SELECT (row_number() OVER (ORDER BY section, key NULLS LAST))::INTEGER AS line_no, line
 FROM all_lines"""
+
+STREAM_CATEGORY_TERM_COUNTS_SQL = f"""WITH c AS ({TERM_CATEGORY_COUNTS_SQL})
+SELECT category, term, documents, occurrences FROM c"""

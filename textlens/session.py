@@ -13,25 +13,30 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Jobs write their intermediate tables, models, logs and streaming
-    checkpoints under it, so every executor can read them after a failure.
-    When the setting is absent and Spark runs in local mode, a fresh folder is
-    created and registered once for the application; on a cluster an absent
-    setting is an error, because a machine-local folder would not be shared.
+    checkpoints under it, so every executor can read them after a failure
+    and a rerun can resume from them. When the setting is absent and Spark
+    runs in local mode, one fixed folder under the system temporary folder
+    is used (and registered for RDD checkpoints), so reruns on the same
+    machine still find earlier results. On a cluster an absent setting is an
+    error: a machine-local folder would not be shared.
     """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir() if hasattr(sc, "getCheckpointDir") else None
-    if current:
-        return current.rstrip("/")
     configured = sc.getConf().get("spark.checkpoint.dir", None)
+    if not configured:
+        try:
+            configured = spark.conf.get("spark.checkpoint.dir")
+        except Exception:
+            configured = None
     if configured:
-        sc.setCheckpointDir(configured)
         return configured.rstrip("/")
     if not sc.master.startswith("local"):
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every executor can reach")
-    folder = tempfile.mkdtemp(prefix="textlens-")
-    sc.setCheckpointDir(folder)
-    return (sc.getCheckpointDir() or folder).rstrip("/")
+    folder = os.path.join(tempfile.gettempdir(), "textlens-checkpoint")
+    os.makedirs(folder, exist_ok=True)
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(folder)
+    return folder
 
 
 def job_folder(spark: SparkSession, job: str, *inputs: str) -> str:
