@@ -41,29 +41,22 @@ def term_occurrences(df: DataFrame, keys: Sequence[str] = ("review_id", "categor
     return df.select(*keys, F.posexplode("terms").alias("position", "term"))
 
 
-def _occurrence_and_presence(terms: str = "terms"):
-    """Per row, one entry per occurrence and one per distinct term.
-
-    Exploding both in one array lets a single aggregation produce occurrence
-    and document counts from a single scan and a single shuffle.
-    """
-    occ = F.transform(terms, lambda t: F.struct(t.alias("term"), F.lit(1).alias("occ"),
-                                                F.lit(0).alias("doc")))
-    doc = F.transform(F.array_distinct(terms), lambda t: F.struct(
-        t.alias("term"), F.lit(0).alias("occ"), F.lit(1).alias("doc")))
-    return F.concat(occ, doc)
-
-
 def term_totals(df: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Occurrences and containing rows per term (and per ``keys``).
 
     ``occurrences`` counts every occurrence; ``documents`` counts rows that
     hold the term at least once. Each input row counts, repeats included.
+    One branch explodes the term list, the other its distinct terms; their
+    union feeds a single aggregation, so there is one shuffle, with
+    map-side partial sums, and no per-token struct is built.
     """
-    entries = df.select(*keys, F.explode(_occurrence_and_presence()).alias("e"))
-    return (entries.groupBy(*keys, F.col("e.term").alias("term"))
-            .agg(F.sum("e.occ").cast("long").alias("occurrences"),
-                 F.sum("e.doc").cast("long").alias("documents")))
+    occurrences = df.select(*keys, F.explode("terms").alias("term"),
+                            F.lit(1).alias("occ"), F.lit(0).alias("doc"))
+    presence = df.select(*keys, F.explode(F.array_distinct("terms")).alias("term"),
+                         F.lit(0).alias("occ"), F.lit(1).alias("doc"))
+    return (occurrences.unionByName(presence).groupBy(*keys, "term")
+            .agg(F.sum("occ").cast("long").alias("occurrences"),
+                 F.sum("doc").cast("long").alias("documents")))
 
 
 def term_category_counts(df: DataFrame) -> DataFrame:

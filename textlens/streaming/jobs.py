@@ -26,30 +26,27 @@ from textlens.streaming.sources import stream_table
 MAX_FILES_PER_TRIGGER = 1
 
 
-def _count_entries() -> F.Column:
-    """Per row: an entry per occurrence, per distinct term, and a row marker.
+def running_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Streaming aggregation of documents and occurrences per (category, term).
 
-    The marker (null term) counts rows per category, so the category sizes
-    of the chi-square tables come out of the same running aggregation.
+    Three branches of each micro-batch feed one stateful aggregation: every
+    occurrence, every distinct term of a row, and one marker row (null term)
+    per review, which counts rows per category so that the category sizes
+    of the chi-square tables come out of the same running state.
     """
-    occ = F.transform("terms", lambda t: F.struct(t.alias("term"), F.lit(1).alias("occ"),
-                                                  F.lit(0).alias("doc")))
-    doc = F.transform(F.array_distinct("terms"), lambda t: F.struct(
-        t.alias("term"), F.lit(0).alias("occ"), F.lit(1).alias("doc")))
-    marker = F.array(F.struct(F.lit(None).cast("string").alias("term"), F.lit(0).alias("occ"),
-                              F.lit(1).alias("doc")))
-    return F.concat(occ, doc, marker)
-
-
-def running_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Streaming aggregation of documents and occurrences per (category, term)."""
     reviews = stream_table(spark, tables_dir, "reviews", MAX_FILES_PER_TRIGGER)
     rows = with_terms(reviews.select("review_text", "category"), stop_words(spark, tables_dir))
-    entries = rows.where(F.col("category").isNotNull()).select(
-        "category", F.explode(_count_entries()).alias("e"))
-    return entries.groupBy("category", F.col("e.term").alias("term")).agg(
-        F.sum("e.doc").cast("long").alias("documents"),
-        F.sum("e.occ").cast("long").alias("occurrences"))
+    rows = rows.where(F.col("category").isNotNull())
+    occurrences = rows.select("category", F.explode("terms").alias("term"),
+                              F.lit(1).alias("occ"), F.lit(0).alias("doc"))
+    presence = rows.select("category", F.explode(F.array_distinct("terms")).alias("term"),
+                           F.lit(0).alias("occ"), F.lit(1).alias("doc"))
+    marker = rows.select("category", F.lit(None).cast("string").alias("term"),
+                         F.lit(0).alias("occ"), F.lit(1).alias("doc"))
+    entries = occurrences.unionByName(presence).unionByName(marker)
+    return entries.groupBy("category", "term").agg(
+        F.sum("doc").cast("long").alias("documents"),
+        F.sum("occ").cast("long").alias("occurrences"))
 
 
 def _run(query_builder, checkpoint: str):
