@@ -129,15 +129,23 @@ def stream_ingest_review_lines(spark: SparkSession, tables_dir: str) -> DataFram
 def stream_score_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predict a category for every arriving review with the tuned model.
 
-    The model is loaded once when the stream starts; predictions go to a
-    Parquet sink whose commit log makes each batch appear exactly once.
+    The model is loaded once when the stream starts and applied to each
+    micro-batch; each batch's predictions replace that batch's partition of
+    the prediction table, so a batch that runs again after a failure does
+    not add rows twice.
     """
     from textlens.plans.tuning import best_model_path
     model = PipelineModel.load(best_model_path(spark, tables_dir))
     folder = job_folder(spark, "stream-scoring", tables_dir)
+    table = f"{folder}/predictions"
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.select("review_id", "review_text", "ingested_at", "category")
+        scored = model.transform(rows).select("review_id", "ingested_at", "category",
+                                              "predicted_category")
+        scored.write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
+
     reviews = stream_table(spark, tables_dir, "reviews", MAX_FILES_PER_TRIGGER)
-    scored = model.transform(reviews.select("review_id", "review_text", "ingested_at", "category"))
-    out = scored.select("review_id", "ingested_at", "category", "predicted_category")
-    _run(out.writeStream.format("parquet").option("path", f"{folder}/predictions"),
-         f"{folder}/checkpoint")
-    return spark.read.parquet(f"{folder}/predictions")
+    _run(reviews.writeStream.foreachBatch(write), f"{folder}/checkpoint")
+    return spark.read.parquet(table).select("review_id", "ingested_at", "category",
+                                            "predicted_category")
