@@ -2,7 +2,8 @@
 
 import pytest
 
-from textlens.plans import evaluation, evaluation_sql, term_ranking, term_ranking_sql
+from textlens.plans import classifier, classifier_sql, evaluation, evaluation_sql, term_ranking, term_ranking_sql
+from textlens.plans import feature_selection, feature_selection_sql
 from textlens.plans import trial_analysis, trial_analysis_sql
 
 from sql_check import assert_same_rows
@@ -32,6 +33,17 @@ CASES = [
     (trial_analysis.trial_curves, trial_analysis_sql.TRIAL_CURVES_SQL),
     (trial_analysis.trial_summary, trial_analysis_sql.TRIAL_SUMMARY_SQL),
     (trial_analysis.trials_to_resume, trial_analysis_sql.TRIALS_TO_RESUME_SQL),
+    (feature_selection.fit_review_featurizer, feature_selection_sql.FIT_REVIEW_FEATURIZER_SQL),
+    (feature_selection.category_label_index, feature_selection_sql.CATEGORY_LABEL_INDEX_SQL),
+    (feature_selection.document_term_frequencies, feature_selection_sql.DOCUMENT_TERM_FREQUENCIES_SQL),
+    (feature_selection.document_tfidf, feature_selection_sql.DOCUMENT_TFIDF_SQL),
+    (feature_selection.normalized_tfidf, feature_selection_sql.NORMALIZED_TFIDF_SQL),
+    (feature_selection.select_vocabulary_terms_by_statistic,
+     feature_selection_sql.SELECT_VOCABULARY_TERMS_BY_STATISTIC_SQL),
+    (classifier.nonempty_documents, classifier_sql.NONEMPTY_DOCUMENTS_SQL),
+    (classifier.split_assignment, classifier_sql.SPLIT_ASSIGNMENT_SQL),
+    (classifier.split_sizes, classifier_sql.SPLIT_SIZES_SQL),
+    (classifier.split_category_sizes, classifier_sql.SPLIT_CATEGORY_SIZES_SQL),
 ]
 
 

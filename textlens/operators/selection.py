@@ -65,8 +65,7 @@ def chi_square_statistics(vectors: DataFrame, features: str = "tf",
         (F.col("O").cast("double") * F.col("O") / (F.col("level_total") * F.col("L"))).alias("part"),
         "O", "L")
     per_label = per_level_label.groupBy("index", label).agg(
-        F.sum("part").alias("part"), F.sum("O").alias("S"), F.first("L").alias("L"),
-        F.count(F.lit(1)).alias("n_values"))
+        F.sum("part").alias("part"), F.sum("O").alias("S"), F.first("L").alias("L"))
     per_feature = per_label.groupBy("index").agg(
         F.sum("part").alias("A"),
         F.sum(F.col("S").cast("double") * F.col("S") / F.col("L")).alias("B"),
@@ -98,15 +97,27 @@ def complete_scores(scores: DataFrame, candidates: DataFrame) -> DataFrame:
     return joined.fillna(fills)
 
 
+def ranking_order(rank_by: str = "p_value") -> list:
+    """Sort keys of a feature ranking: best score first, then smaller index.
+
+    Scores are compared in single precision. Features with identical
+    contingency tables have mathematically equal scores, but sums taken in a
+    different order (which depends on partitioning) can differ in the last
+    bits of a double; comparing at about seven significant digits makes
+    those ties real, so they go to the smaller index on every run.
+    """
+    if rank_by not in RANKINGS:
+        raise ValueError(f"rank_by must be one of {RANKINGS}")
+    score = F.col(rank_by).cast("float")
+    return [score.asc() if rank_by == "p_value" else score.desc(), F.col("index").asc()]
+
+
 def top_features(scores: DataFrame, k: int, rank_by: str = "p_value") -> DataFrame:
     """The ``k`` best features: smallest p-value or largest statistic.
 
     Ties go to the smaller index. ``rank`` numbers the kept features from 1.
     """
-    if rank_by not in RANKINGS:
-        raise ValueError(f"rank_by must be one of {RANKINGS}")
-    key = F.col("p_value").asc() if rank_by == "p_value" else F.col("statistic").desc()
-    order = [key, F.col("index").asc()]
+    order = ranking_order(rank_by)
     kept = scores.orderBy(*order).limit(k)
     return kept.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
 

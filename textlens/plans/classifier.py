@@ -152,7 +152,7 @@ def score_features(feats: TrainedFeatures, train_vectors: DataFrame,
     candidates = feats.vocab.select(F.col("term_index").alias("index"))
     scores = SE.complete_scores(tested, candidates)
     feats.scores = scores
-    ranked = scores.orderBy(F.col("p_value").asc(), F.col("index").asc()).select("index").limit(max_k)
+    ranked = scores.orderBy(*SE.ranking_order("p_value")).select("index").limit(max_k)
     feats.ranked = [int(r["index"]) for r in ranked.collect()]
 
 
