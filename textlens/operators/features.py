@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from textlens.operators.terms import labelled, term_totals
+from textlens.session import broadcast_if_small
 
 DEFAULT_VOCABULARY_SIZE = 262_144
 DEFAULT_HASH_BUCKETS = 262_144
@@ -85,6 +86,11 @@ class Featurizer:
         return self.idf_model().transform(self.counts_model().transform(df))
 
 
+def _index_terms(vocab: DataFrame) -> DataFrame:
+    """``(index, term)`` of the vocabulary, broadcast when measured small."""
+    return broadcast_if_small(vocab.select(F.col("term_index").alias("index"), "term"))
+
+
 def vector_entries(vector: Column | str, *aligned: Column | str) -> Column:
     """Array of ``(index, value, value_1, ...)`` structs of a sparse vector.
 
@@ -113,7 +119,7 @@ def document_term_frequencies(df: DataFrame, vocab: DataFrame, featurizer: Featu
     """Long-form term counts of every labelled row over the vocabulary."""
     tf = featurizer.counts_model().transform(labelled(df))
     long = explode_vector(tf, "tf", keys).where(F.col("value") > 0)
-    return (long.join(vocab.select(F.col("term_index").alias("index"), "term"), "index")
+    return (long.join(_index_terms(vocab), "index")
             .select(*keys, F.col("index").alias("term_index"), "term",
                     F.col("value").cast("long").alias("count")))
 
@@ -123,7 +129,7 @@ def document_tfidf(df: DataFrame, vocab: DataFrame, featurizer: Featurizer,
     """Long-form TF-IDF weights of every labelled row over the vocabulary."""
     vectors = featurizer.transform(labelled(df))
     long = explode_vector(vectors, "tf", keys, "tfidf").where(F.col("value") > 0)
-    return (long.join(vocab.select(F.col("term_index").alias("index"), "term"), "index")
+    return (long.join(_index_terms(vocab), "index")
             .select(*keys, F.col("index").alias("term_index"), "term",
                     F.col("value_1").alias("weight")))
 
@@ -135,7 +141,7 @@ def normalized_tfidf(df: DataFrame, vocab: DataFrame, featurizer: Featurizer,
     vectors = Normalizer(p=1.0, inputCol="tfidf", outputCol="l1").transform(vectors)
     vectors = Normalizer(p=2.0, inputCol="tfidf", outputCol="l2").transform(vectors)
     long = explode_vector(vectors, "tf", keys, "l1", "l2").where(F.col("value") > 0)
-    return (long.join(vocab.select(F.col("term_index").alias("index"), "term"), "index")
+    return (long.join(_index_terms(vocab), "index")
             .select(*keys, F.col("index").alias("term_index"), "term",
                     F.col("value_1").alias("weight_l1"), F.col("value_2").alias("weight_l2")))
 

@@ -24,7 +24,7 @@ from textlens.operators import features as FE
 from textlens.operators import selection as SE
 from textlens.operators.terms import labelled
 from textlens.plans.common import review_terms_table, stop_words
-from textlens.session import job_folder
+from textlens.session import broadcast_if_small, job_folder
 from textlens.sources.files import write_ordered_lines
 
 SELECTED_FEATURES = 2000
@@ -66,7 +66,8 @@ class FeatureSpace:
         The label table has one row per category, so the join is planned as
         a broadcast once its size is known.
         """
-        with_label = self.rows.join(self.labels.select("category", "label"), "category")
+        with_label = self.rows.join(broadcast_if_small(self.labels.select("category", "label")),
+                                    "category")
         return self.featurizer.transform(with_label)
 
 
@@ -229,7 +230,7 @@ def document_top_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     long = long.select("review_id", (F.col("pos") + 1).cast("int").alias("rank"),
                        F.element_at(positions, F.col("e.index") + 1).alias("term_index"),
                        F.col("e.value").alias("weight"))
-    vocab = space.vocab.select("term_index", "term")
+    vocab = broadcast_if_small(space.vocab.select("term_index", "term"))
     return long.join(vocab, "term_index").select("review_id", "rank", "term_index", "term", "weight")
 
 
@@ -257,7 +258,7 @@ def selected_normalized_features(spark: SparkSession, tables_dir: str) -> DataFr
     positions = F.array(*[F.lit(i) for i in indices]) if indices else F.array().cast("array<int>")
     long = long.select("review_id", F.element_at(positions, F.col("index") + 1).alias("term_index"),
                        F.col("value_1").alias("weight_l2"))
-    return long.join(space.vocab.select("term_index", "term"), "term_index") \
+    return long.join(broadcast_if_small(space.vocab.select("term_index", "term")), "term_index") \
         .select("review_id", "term", "weight_l2")
 
 

@@ -74,3 +74,23 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     if df.rdd.getNumPartitions() >= wanted:
         return df
     return df.repartition(wanted)
+
+
+# Upper bound for broadcasting a measured table; beyond it a join stays a
+# shuffle join, which adaptive execution can still split when keys are skewed.
+BROADCAST_LIMIT_BYTES = 64 << 20
+
+
+def broadcast_if_small(df: DataFrame, max_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
+    """Mark ``df`` for broadcast only when its measured size is below ``max_bytes``.
+
+    The size is measured, not estimated: one aggregation counts the rows and
+    the bytes of every string column. Use it on small model tables that are
+    cached anyway (a vocabulary, a label table), so the measurement is cheap.
+    """
+    from pyspark.sql import functions as F
+    strings = [f.name for f in df.schema.fields if f.dataType.simpleString() == "string"]
+    width = sum((F.coalesce(F.octet_length(c), F.lit(0)) for c in strings), F.lit(0))
+    row = df.agg(F.count(F.lit(1)).alias("n"), F.sum(width).alias("b")).collect()[0]
+    size = 32 * row["n"] + (row["b"] or 0)
+    return F.broadcast(df) if size <= max_bytes else df
