@@ -171,7 +171,8 @@ def write_splits(spark: SparkSession, tables_dir: str, as_coded: bool = False):
     Returns the trained features and the stored splits' location.
     """
     words = stop_words(spark, tables_dir)
-    terms = labelled(review_terms_table(spark, tables_dir)).persist(PERSIST)
+    terms = (labelled(review_terms_table(spark, tables_dir))
+             .select("review_id", "category", "terms").persist(PERSIST))
     rows = with_split(nonempty(terms))
     fit_rows = terms if as_coded else rows.where(F.col("split") == "train")
     feats = fit_features(spark, fit_rows, words)

@@ -71,8 +71,17 @@ class FeatureSpace:
         return self.featurizer.transform(with_label)
 
 
+TERM_COLUMNS = ("review_id", "category", "terms", "n_tokens", "n_terms")
+
+
+def cached_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Labelled rows' term lists, cached without the raw text or tokens."""
+    rows = labelled(review_terms_table(spark, tables_dir)).select(*TERM_COLUMNS)
+    return rows.persist(PERSIST)
+
+
 def feature_space(spark: SparkSession, tables_dir: str) -> FeatureSpace:
-    rows = labelled(review_terms_table(spark, tables_dir)).persist(PERSIST)
+    rows = cached_terms(spark, tables_dir)
     vocab = FE.vocabulary(rows).persist(PERSIST)
     featurizer = FE.Featurizer.from_vocabulary(vocab)
     labels = FE.label_index(rows).persist(PERSIST)
@@ -265,7 +274,7 @@ def selected_normalized_features(spark: SparkSession, tables_dir: str) -> DataFr
 # ---------------------------------------------------------------- hashed features
 
 def _hashed_vectors(spark: SparkSession, tables_dir: str):
-    rows = labelled(review_terms_table(spark, tables_dir)).persist(PERSIST)
+    rows = cached_terms(spark, tables_dir)
     labels = FE.label_index(rows)
     tf = FE.hashing_model().transform(rows.join(labels.select("category", "label"), "category"))
     idf = IDF(minDocFreq=0, inputCol="tf", outputCol="tfidf").fit(tf)
@@ -277,8 +286,7 @@ def hashed_term_frequencies(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def hashed_tfidf(spark: SparkSession, tables_dir: str) -> DataFrame:
-    rows = labelled(review_terms_table(spark, tables_dir)).persist(PERSIST)
-    return FE.hashed_tfidf(rows)
+    return FE.hashed_tfidf(cached_terms(spark, tables_dir))
 
 
 def hashed_term_buckets(spark: SparkSession, tables_dir: str) -> DataFrame:
