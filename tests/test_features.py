@@ -112,3 +112,18 @@ def test_selection_keeps_everything_when_k_exceeds_candidates(spark):
     assert [r["index"] for r in kept] == [0, 1, 2]
     kept = SE.top_features(scores, 2, "statistic").orderBy("rank").collect()
     assert [r["index"] for r in kept] == [1, 0]
+
+
+def test_p_value_selection_matches_mllib_selector(spark, sf0001):
+    from pyspark.ml.feature import UnivariateFeatureSelector
+    from textlens.plans import feature_selection as fs
+    space = fs.feature_space(spark, sf0001)
+    vectors = space.vectors()
+    for k in (10, 200):
+        ours = {r["term"] for r in fs.selected_terms(space, k).collect()}
+        selector = UnivariateFeatureSelector(featuresCol="tfidf", labelCol="label",
+                                             selectionMode="numTopFeatures")
+        selector.setFeatureType("categorical").setLabelType("categorical").setSelectionThreshold(k)
+        model = selector.fit(vectors)
+        theirs = {space.featurizer.terms[i] for i in model.selectedFeatures}
+        assert ours == theirs, k
