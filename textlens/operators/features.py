@@ -10,7 +10,7 @@ forms are exploded sparse vectors.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, HashingTF, Normalizer
 from pyspark.ml.linalg import DenseVector
@@ -58,11 +58,14 @@ class Featurizer:
     """A fitted text-to-TF-IDF transform over a fixed vocabulary.
 
     ``terms`` and ``idf`` are the model state, bounded by the vocabulary size.
+    Handing a long term list to the JVM is slow (it crosses one element at a
+    time), so each counting model is built once and reused.
     """
 
     terms: list[str]
     idf: list[float]
     input_col: str = "terms"
+    _models: dict = field(default_factory=dict, repr=False, compare=False)
 
     @classmethod
     def from_vocabulary(cls, vocab: DataFrame, input_col: str = "terms") -> "Featurizer":
@@ -74,8 +77,10 @@ class Featurizer:
         return len(self.terms)
 
     def counts_model(self, output_col: str = "tf") -> CountVectorizerModel:
-        return CountVectorizerModel.from_vocabulary(
-            self.terms or [""], inputCol=self.input_col, outputCol=output_col)
+        if output_col not in self._models:
+            self._models[output_col] = CountVectorizerModel.from_vocabulary(
+                self.terms or [""], inputCol=self.input_col, outputCol=output_col)
+        return self._models[output_col]
 
     def idf_model(self, input_col: str = "tf", output_col: str = "tfidf") -> ElementwiseProduct:
         return ElementwiseProduct(scalingVec=DenseVector(self.idf or [0.0]),
