@@ -17,7 +17,7 @@ from pyspark.ml.param.shared import HasInputCol, HasOutputCol
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from textlens.operators.features import DEFAULT_VOCABULARY_SIZE
+from textlens.operators.features import DEFAULT_VOCABULARY_SIZE, most_frequent
 
 
 class SortedVocabulary(Estimator, HasInputCol, HasOutputCol):
@@ -37,7 +37,7 @@ class SortedVocabulary(Estimator, HasInputCol, HasOutputCol):
         size = self.getOrDefault(self.vocabSize)
         totals = (dataset.select(F.explode(self.getInputCol()).alias("term"))
                   .groupBy("term").agg(F.count(F.lit(1)).alias("n")))
-        top = totals.orderBy(F.col("n").desc(), F.col("term").asc()).limit(size).collect()
+        top = most_frequent(totals, size, count="n").collect()
         terms = [r["term"] for r in top] or [""]
         return CountVectorizerModel.from_vocabulary(
             terms, inputCol=self.getInputCol(), outputCol=self.getOutputCol())

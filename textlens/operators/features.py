@@ -37,12 +37,17 @@ def vocabulary(df: DataFrame, size: int = DEFAULT_VOCABULARY_SIZE) -> DataFrame:
     Columns ``term_index, term, occurrences, doc_freq, idf``. Terms are ordered
     by total occurrences descending, ties by term; ``term_index`` is the
     0-based position. ``N`` for the IDF counts every labelled row, including
-    rows without terms. The ordered limit keeps at most ``size`` rows, so the
-    final numbering window runs on a bounded table.
+    rows without terms.
+
+    The cut is found without sorting every distinct term: a histogram of
+    occurrence counts (one row per distinct count) gives the smallest count
+    that still reaches ``size`` terms, and only terms at or above it are
+    ordered. The ordered limit and the numbering window then run on about
+    ``size`` rows, however many distinct terms the corpus holds.
     """
     rows = labelled(df)
     totals = term_totals(rows).withColumnRenamed("documents", "doc_freq")
-    top = totals.orderBy(F.col("occurrences").desc(), F.col("term").asc()).limit(size)
+    top = most_frequent(totals, size)
     # N is a scalar subquery: computed once and inlined, no join needed.
     n_rows = rows.agg(F.count(F.lit(1))).scalar()
     numbered = top.withColumn(
@@ -53,6 +58,24 @@ def vocabulary(df: DataFrame, size: int = DEFAULT_VOCABULARY_SIZE) -> DataFrame:
                            idf_weight(n_rows, "doc_freq").alias("idf"))
 
 
+def most_frequent(totals: DataFrame, size: int, count: str = "occurrences") -> DataFrame:
+    """The ``size`` rows with the largest ``count``, ties by ``term``.
+
+    A histogram of the counts (one row per distinct count) yields the
+    smallest count that still reaches ``size`` rows; only rows at or above
+    it reach the ordered limit, so the final single-task merge handles about
+    ``size`` rows rather than every distinct term.
+    """
+    histogram = totals.groupBy(count).agg(F.count(F.lit(1)).alias("n_terms"))
+    reaching = histogram.withColumn(
+        "at_or_above", F.sum("n_terms").over(
+            Window.orderBy(F.col(count).desc())
+            .rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    cutoff = reaching.where(F.col("at_or_above") >= size).agg(F.max(count)).scalar()
+    candidates = totals.where(F.col(count) >= F.coalesce(cutoff, F.lit(0)))
+    return candidates.orderBy(F.col(count).desc(), F.col("term").asc()).limit(size)
+
+
 @dataclass
 class Featurizer:
     """A fitted text-to-TF-IDF transform over a fixed vocabulary.
