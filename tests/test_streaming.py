@@ -3,10 +3,6 @@
 The review rows below are made up for the test.
 """
 
-import os
-
-import pytest
-
 from textlens.operators.terms import term_category_counts, with_terms
 from textlens.sources.tables import REVIEWS_SCHEMA
 from textlens.streaming import jobs

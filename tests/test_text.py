@@ -1,4 +1,3 @@
-from pyspark.sql import functions as F
 
 from textlens.functions.text import (LINE_BREAK_DELIMITERS, WORD_DELIMITERS, delimiter_pattern,
                                      remove_stop_words, tokenize)
