@@ -44,6 +44,7 @@ CASES = [
     (classifier.split_assignment, classifier_sql.SPLIT_ASSIGNMENT_SQL),
     (classifier.split_sizes, classifier_sql.SPLIT_SIZES_SQL),
     (classifier.split_category_sizes, classifier_sql.SPLIT_CATEGORY_SIZES_SQL),
+    (classifier.split_leakage, classifier_sql.SPLIT_LEAKAGE_SQL),
 ]
 
 

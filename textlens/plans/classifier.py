@@ -340,3 +340,25 @@ def reloaded_model_predictions(spark: SparkSession, tables_dir: str) -> DataFram
               .drop("rawPrediction", "predicted_category", "selected", "normalized"))
     after = reloaded.transform(before)
     return after.select("review_id", "prediction_before", F.col("prediction").alias("prediction_after"))
+
+
+def split_leakage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of classifier rows with the same term list spread over splits.
+
+    Reviews whose terms are identical are the same input to the classifier;
+    when such copies sit in train and in validation or test, held-out F1 is
+    optimistic. Rows are grouped by a SHA-256 of their term list in one
+    aggregation with per-split counts (partial sums before the shuffle, so a
+    very large copy group does not burden one task); groups seen in more than
+    one split are returned with the smallest review key as an example.
+    """
+    rows = job_rows(spark, tables_dir)
+    key = F.sha2(F.concat_ws("\u0001", "terms"), 256)
+    counts = rows.groupBy(key.alias("terms_sha256")).agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        *[F.count(F.when(F.col("split") == s, F.lit(1))).alias(f"n_{s}") for s in SPLITS],
+        F.count_distinct("category").alias("n_categories"),
+        F.min("review_id").alias("example_review_id"))
+    in_splits = sum((F.col(f"n_{s}") > 0).cast("int") for s in SPLITS)
+    return counts.where(in_splits > 1).select(
+        "terms_sha256", "n_rows", *[f"n_{s}" for s in SPLITS], "n_categories", "example_review_id")

@@ -8,7 +8,7 @@ _SPLIT = """CASE WHEN ('0x' || substr(md5('1:' || review_id::VARCHAR), 1, 8))::U
                  THEN 'validation' ELSE 'test' END"""
 
 _ROWS = f"""WITH {_terms_cte(WORD_PATTERN)},
-rows AS (SELECT review_id, category, len(terms)::INTEGER AS n_terms, {_SPLIT} AS split
+rows AS (SELECT review_id, category, len(terms)::INTEGER AS n_terms, {_SPLIT} AS split, terms
          FROM doc_terms WHERE category IS NOT NULL AND len(terms) > 0)"""
 
 NONEMPTY_DOCUMENTS_SQL = _ROWS + " SELECT review_id, category, n_terms FROM rows"
@@ -25,3 +25,13 @@ SPLIT_CATEGORY_SIZES_SQL = _ROWS + """
 SELECT split, category, count(*) AS n_rows,
        count(*) / sum(count(*)) OVER (PARTITION BY split) AS share
 FROM rows GROUP BY split, category"""
+
+SPLIT_LEAKAGE_SQL = _ROWS + """,
+g AS (SELECT sha256(array_to_string(terms, chr(1))) AS terms_sha256, count(*) AS n_rows,
+             count(*) FILTER (WHERE split = 'train') AS n_train,
+             count(*) FILTER (WHERE split = 'validation') AS n_validation,
+             count(*) FILTER (WHERE split = 'test') AS n_test,
+             count(DISTINCT category) AS n_categories, min(review_id) AS example_review_id
+      FROM rows GROUP BY 1)
+SELECT * FROM g
+WHERE (n_train > 0)::INTEGER + (n_validation > 0)::INTEGER + (n_test > 0)::INTEGER > 1"""
