@@ -127,3 +127,16 @@ def test_p_value_selection_matches_mllib_selector(spark, sf0001):
         model = selector.fit(vectors)
         theirs = {space.featurizer.terms[i] for i in model.selectedFeatures}
         assert ours == theirs, k
+
+
+def test_p_values_match_mllib_test(spark, sf0001):
+    from textlens.plans import feature_selection as fs
+    space = fs.feature_space(spark, sf0001)
+    vectors = space.vectors()
+    ours = {r["index"]: r for r in SE.chi_square_scores(vectors).collect()}
+    theirs = {r["index"]: r for r in SE.chi_square_test_scores(vectors).collect()}
+    assert set(ours) == set(theirs)
+    for i, r in theirs.items():
+        assert ours[i]["dof"] == r["dof"]
+        assert ours[i]["p_value"] == pytest.approx(r["p_value"], rel=1e-9, abs=1e-300)
+        assert (ours[i]["p_value"] == 0) == (r["p_value"] == 0)

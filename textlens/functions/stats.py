@@ -64,3 +64,21 @@ def safe_ratio(numerator: Column | str, denominator: Column | str) -> Column:
     num = _col(numerator).cast("double")
     den = _col(denominator).cast("double")
     return F.when(den != 0, num / den).otherwise(F.lit(0.0))
+
+
+def chi_square_p_value(statistic: Column | str, dof: Column | str) -> Column:
+    """Upper-tail probability of the chi-square distribution, as MLlib reports it.
+
+    ``1 - P(dof / 2, statistic / 2)`` with ``P`` the regularised lower
+    incomplete gamma function of Apache Commons Math (the library MLlib's
+    chi-square test uses, on Spark's class path), called through Spark SQL's
+    ``java_method``. Computing one minus the CDF in double precision makes
+    p-values below about 1e-16 exactly 0, as in MLlib. A test with no degrees
+    of freedom or a statistic of 0 gives 1.
+    """
+    stat = _col(statistic).cast("double")
+    k = _col(dof).cast("double")
+    cdf = F.call_function(
+        "java_method", F.lit("org.apache.commons.math3.special.Gamma"),
+        F.lit("regularizedGammaP"), k / 2.0, stat / 2.0).cast("double")
+    return F.when((k > 0) & (stat > 0), F.lit(1.0) - cdf).otherwise(F.lit(1.0))

@@ -1,17 +1,19 @@
 """Chi-square feature scoring and selection over vectorised documents.
 
-Two scorings are offered:
-
-* ``chi_square_test_scores`` runs MLlib's ``ChiSquareTest``: each distinct
-  feature value (zero included) is a level, and levels are tested against
-  the labels. It gives the statistic, degrees of freedom and the p-value
-  (the upper tail of the chi-square distribution, computed as one minus the
-  CDF in double precision, so it underflows to 0 for strong features).
-* ``chi_square_statistics`` computes the same statistic and degrees of
-  freedom with a DataFrame aggregation over the stored (non-zero) entries
-  only: the zero level of each feature is derived from label totals instead
-  of being counted. It needs no distribution function, so plain SQL can
-  check it, and it has no limit on the number of distinct values.
+Each distinct feature value, zero included, is a level, and the levels of a
+feature are tested for independence from the labels (Pearson chi-square).
+
+* ``chi_square_statistics`` computes the statistic and degrees of freedom
+  with a DataFrame aggregation over the stored (non-zero) entries only: the
+  zero level of each feature is derived from label totals instead of being
+  counted, so the work grows with the stored entries, plain SQL can check
+  it, and there is no limit on the number of distinct values.
+* ``chi_square_scores`` adds the p-value: the upper tail of the chi-square
+  distribution computed as one minus the CDF in double precision, exactly
+  as MLlib's ``ChiSquareTest`` reports it (it underflows to 0 for strong
+  features).
+* ``chi_square_test_scores`` runs MLlib's ``ChiSquareTest`` itself; the
+  tests use it to check the other two.
 
 Selection keeps the k best features and breaks ties by feature index. The
 selected index list is bounded by k.
@@ -23,6 +25,7 @@ from pyspark.ml.stat import ChiSquareTest
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from textlens.functions.stats import chi_square_p_value
 from textlens.operators.features import explode_vector
 
 RANKINGS = ("p_value", "statistic")
@@ -85,6 +88,19 @@ def chi_square_statistics(vectors: DataFrame, features: str = "tf",
                     all_levels.cast("int").alias("levels")))
 
 
+def chi_square_scores(vectors: DataFrame, features: str = "tfidf",
+                      label: str = "label") -> DataFrame:
+    """``(index, statistic, dof, p_value)`` per stored feature.
+
+    The statistic and degrees of freedom come from the sparse aggregation of
+    ``chi_square_statistics``; the p-value is the same one-minus-CDF that
+    MLlib's test reports, so selections agree with MLlib's selectors.
+    """
+    stats = chi_square_statistics(vectors, features, label)
+    return stats.select("index", "statistic", "dof",
+                        chi_square_p_value("statistic", "dof").alias("p_value"))
+
+
 def complete_scores(scores: DataFrame, candidates: DataFrame) -> DataFrame:
     """Give every candidate index a score; absent ones are constant features.
 

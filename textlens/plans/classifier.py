@@ -147,7 +147,7 @@ def score_features(feats: TrainedFeatures, train_vectors: DataFrame,
     single time however many selection sizes are tried. Only the best
     ``max_k`` indices come back to the driver.
     """
-    tested = SE.chi_square_test_scores(train_vectors.where(F.col("label").isNotNull()),
+    tested = SE.chi_square_scores(train_vectors.where(F.col("label").isNotNull()),
                                        "tfidf", "label")
     candidates = feats.vocab.select(F.col("term_index").alias("index"))
     scores = SE.complete_scores(tested, candidates)

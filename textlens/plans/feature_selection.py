@@ -91,7 +91,7 @@ def feature_space(spark: SparkSession, tables_dir: str) -> FeatureSpace:
 def _scores(space: FeatureSpace, vectors: DataFrame | None = None) -> DataFrame:
     """p-value, statistic and dof of every vocabulary term."""
     vectors = space.vectors() if vectors is None else vectors
-    tested = SE.chi_square_test_scores(vectors, "tfidf", "label")
+    tested = SE.chi_square_scores(vectors, "tfidf", "label")
     candidates = space.vocab.select(F.col("term_index").alias("index"))
     return SE.complete_scores(tested, candidates)
 
@@ -295,7 +295,7 @@ def hashed_term_buckets(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _selected_buckets(spark: SparkSession, vectors: DataFrame, k: int = SELECTED_FEATURES) -> DataFrame:
-    tested = SE.chi_square_test_scores(vectors, "tfidf", "label")
+    tested = SE.chi_square_scores(vectors, "tfidf", "label")
     every_bucket = spark.range(FE.DEFAULT_HASH_BUCKETS).select(F.col("id").cast("int").alias("index"))
     return SE.top_features(SE.complete_scores(tested, every_bucket), k, "p_value")
 
