@@ -105,3 +105,34 @@ def as_corpus(reviews: DataFrame, key: str = "review_id", text: str = "review_te
 def stop_word_set(stop_words: DataFrame, column: str = "word") -> DataFrame:
     """Each distinct stop word once, compared exactly."""
     return stop_words.select(F.col(column).alias("word")).where(F.col("word").isNotNull()).distinct()
+
+
+# Fields of a JSON-lines review record that the text jobs read.
+JSON_REVIEW_SCHEMA = T.StructType([
+    T.StructField("reviewerID", T.StringType()),
+    T.StructField("productID", T.StringType()),
+    T.StructField("reviewText", T.StringType()),
+    T.StructField("overall", T.DoubleType()),
+    T.StructField("unixReviewTime", T.LongType()),
+    T.StructField("category", T.StringType()),
+])
+
+
+def read_json_corpus(spark: SparkSession, path: str) -> DataFrame:
+    """Review JSON-lines files as the corpus ``(doc_id, text, category)``.
+
+    The schema is declared, so no inference pass runs; lines that do not
+    parse give null fields (use the review-line ingest to validate and
+    quarantine them instead). The files carry no key, so ``doc_id`` is
+    assigned from the scan position: unique, but tied to how the files are
+    split, so write the corpus once and reuse the written table.
+    """
+    raw = spark.read.schema(JSON_REVIEW_SCHEMA).option("mode", "PERMISSIVE").json(path)
+    return raw.select(F.monotonically_increasing_id().alias("doc_id"),
+                      F.coalesce("reviewText", F.lit("")).alias("text"), "category")
+
+
+def read_stop_word_file(spark: SparkSession, path: str) -> DataFrame:
+    """A word-per-line stop-list file as distinct words."""
+    return spark.read.text(path).select(F.col("value").alias("word")).where(
+        F.col("word") != "").distinct()
