@@ -1,4 +1,7 @@
-"""Chi-square term association on a hand-made corpus with known answers."""
+"""Chi-square term association on a hand-made corpus with known answers.
+
+The review texts are made up for the test.
+"""
 
 import pytest
 from pyspark.sql import functions as F

@@ -38,6 +38,7 @@ def test_majority_confusion_breaks_ties_by_category(spark):
 
 
 def _log(spark, rows):
+    """A trial log built from made-up trials for the test."""
     t0 = dt.datetime(2020, 1, 1)
     full = []
     for run, trial, minute, k, reg, it, p, f1 in rows:
