@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import math
 from itertools import combinations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from textlens.llm.components import connected_components, saved
 
@@ -56,15 +57,24 @@ def _signed(value: int) -> int:
     return value - (1 << BITS) if value >> (BITS - 1) else value
 
 
-def _bands(count: int, agreeing: int) -> list[int]:
-    """Masks that cover each choice of ``agreeing`` out of ``count`` bands."""
+def _band_masks(max_distance: int, rows: int) -> list[int]:
+    """Masks that cover each choice of the bands on which a near pair agrees.
+
+    With ``n`` bands a pair within the limit agrees on at least
+    ``n - max_distance`` of them. More rows get more bands, so that the agreeing
+    bits stay selective; the pairs found are the same for any number.
+    """
+    count = max_distance + 2
+    while count < BITS and BITS * (count - max_distance) / count < math.log2(max(rows, 2)) + 1:
+        count += 1
     edges = [round(i * BITS / count) for i in range(count + 1)]
     parts = [((1 << b) - 1) ^ ((1 << a) - 1) for a, b in zip(edges, edges[1:])]
-    return [sum(chosen) for chosen in combinations(parts, agreeing)]
+    return [sum(chosen) for chosen in combinations(parts, count - max_distance)]
 
 
-def fingerprint_links(prints: DataFrame, max_distance: int = 4, references: int = 16) -> DataFrame:
-    """``(a, b)``: every pair of different fingerprints within ``max_distance`` bits, once.
+def fingerprint_links(prints: DataFrame, max_distance: int = 4, references: int = 16,
+                      crowd: int = 2000) -> DataFrame:
+    """``(a, b)``: links that join the same fingerprints as all pairs within ``max_distance`` bits.
 
     ``prints`` has one row per distinct ``fingerprint``. The pivot table holds
     each fingerprint's Hamming distances to the reference fingerprints. By the
@@ -73,34 +83,59 @@ def fingerprint_links(prints: DataFrame, max_distance: int = 4, references: int
     limit is discarded; the rest is verified bit by bit.
 
     Distances of 64-bit hashes crowd around 32, so they can't say which rows
-    should meet: neighbouring cells would hold most of the table. Rows meet
-    where they agree on two of ``max_distance + 2`` bands of bits, which is
-    true of every pair within the limit. Only distinct fingerprints get here,
-    so groups of copies are single rows.
+    should meet. Rows meet where they agree on enough bands of bits, which is
+    true of every pair within the limit. Where over ``crowd`` fingerprints
+    meet, pairs would grow with the square of their number; those are linked
+    through shared midpoints instead (:func:`_midpoint_links`).
     """
-    masks = _bands(max_distance + 2, 2)
+    masks = _band_masks(max_distance, prints.count())
     pivots = [F.bit_count(F.col("fingerprint").bitwiseXOR(F.lit(_signed(r)))).cast("tinyint")
               for r in reference_fingerprints(references)]
     table = prints.select("fingerprint", F.array(*pivots).alias("pivots")).select(
         "fingerprint", "pivots",
         F.posexplode(F.array(*[F.col("fingerprint").bitwiseAND(F.lit(_signed(m))) for m in masks])).alias("band", "bits"))
-    a, b = table.alias("a"), table.alias("b")
-    apart = F.col("a.fingerprint").bitwiseXOR(F.col("b.fingerprint"))
+    crowded = saved(table.groupBy("band", "bits").count().where(F.col("count") > crowd).select("band", "bits"))
+    if crowded.isEmpty():
+        return _near_pairs(table, masks, max_distance, references)
+    members = table.join(crowded, ["band", "bits"], "left_semi").select("fingerprint").distinct()
+    rest = table.join(crowded, ["band", "bits"], "left_anti")
+    return _near_pairs(rest, masks, max_distance, references).union(_midpoint_links(members, max_distance))
 
-    def first_shared() -> Column:
-        found = F.when(apart.bitwiseAND(F.lit(_signed(masks[0]))) == 0, 0)
-        for i, m in enumerate(masks[1:], 1):
-            found = found.when(apart.bitwiseAND(F.lit(_signed(m))) == 0, i)
-        return found
 
+def _near_pairs(table: DataFrame, masks: list[int], max_distance: int, references: int) -> DataFrame:
+    a, b = table.alias("a"), table.alias("b")
+    apart = F.col("a.fingerprint").bitwiseXOR(F.col("b.fingerprint"))
+    first_shared = F.lit(None)
+    for i, m in reversed(list(enumerate(masks))):
+        first_shared = F.when(apart.bitwiseAND(F.lit(_signed(m))) == 0, i).otherwise(first_shared)
     near = (F.col("a.band") == F.col("b.band")) & (F.col("a.bits") == F.col("b.bits")) \
         & (F.col("a.fingerprint") < F.col("b.fingerprint"))
     for i in range(references):
         near &= F.abs(F.col("a.pivots")[i] - F.col("b.pivots")[i]) <= max_distance
-    near &= (F.bit_count(apart) <= max_distance) & (first_shared() == F.col("a.band"))
+    near &= (F.bit_count(apart) <= max_distance) & (first_shared == F.col("a.band"))
     return a.join(b, near).select(F.col("a.fingerprint").alias("a"), F.col("b.fingerprint").alias("b"))
 
 
+def _midpoint_links(prints: DataFrame, max_distance: int) -> DataFrame:
+    """Links of dense groups without their pairs.
+
+    Two fingerprints are within the limit exactly when some 64-bit value lies
+    within half of it (rounded down) of one and half (rounded up) of the
+    other. Each fingerprint visits all values around it, and those that meet
+    at a value hang on the smallest of the closer ones. A value has a bounded
+    number of neighbours, so no group can grow with the data.
+    """
+    near, far = max_distance // 2, max_distance - max_distance // 2
+    flips = [sum(1 << b for b in bits) for r in range(far + 1) for bits in combinations(range(BITS), r)]
+    steps = F.array(*[F.lit(_signed(f)) for f in flips])
+    around = prints.select("fingerprint", F.explode(steps).alias("flip")).select(
+        "fingerprint", F.col("fingerprint").bitwiseXOR(F.col("flip")).alias("point"),
+        (F.bit_count("flip") <= near).alias("close"))
+    hub = F.min(F.when(F.col("close"), F.col("fingerprint"))).over(Window.partitionBy("point"))
+    return (around.select("fingerprint", hub.alias("hub")).where("hub <> fingerprint").distinct()
+            .select(F.col("hub").alias("a"), F.col("fingerprint").alias("b")))
+
+
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                           shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
     """``(doc_id, fingerprint, component_id)``, one row per row of ``docs``.
@@ -119,7 +154,20 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     groups = nodes.join(lowest, "component").select("fingerprint", "lowest_id")
     labels = distinct.join(groups, "fingerprint", "left").select(
         "fingerprint", F.coalesce("lowest_id", "first_id").alias("component_id"))
-    return prints.join(labels, "fingerprint", "left").select("doc_id", "fingerprint", "component_id")
+    return prints.join(saved(labels), "fingerprint", "left").select("doc_id", "fingerprint", "component_id")
+
+
+def one_per_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                  shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
+    """``docs`` with one row of each near-duplicate group: the one with the smallest id.
+
+    Of repeated rows one stays. Rows without an id are told apart by their text.
+    """
+    own_key = F.xxhash64(text_col).bitwiseOR(F.lit(-(1 << 63))).cast(docs.schema[id_col].dataType)
+    rows = docs.select(F.struct("*").alias("row"), F.coalesce(F.col(id_col), own_key).alias("key"), F.col(text_col).alias("text"))
+    groups = near_duplicate_groups(rows, "key", "text", shingle_words, max_distance)
+    first = groups.where(F.col("doc_id") == F.col("component_id")).select(F.col("doc_id").alias("key")).distinct()
+    return rows.select("key", "row").join(first, "key", "left_semi").dropDuplicates(["key"]).select("row.*")
 
 
 def fingerprint_hex(fingerprint: Column) -> Column:
