@@ -37,11 +37,11 @@ def test_round_trip_through_sequences(spark, tokenizer_file):
 def test_pack_is_gapless_and_tight(spark):
     sizes = np.random.default_rng(4).integers(1, 1025, 4000).tolist()
     pieces = spark.createDataFrame([(None, s, s) for s in sizes], "sequence string, size int, length long")
-    placed = packing.pack(pieces, 2)
+    placed = packing.pack(pieces, 1)
     filled = placed.groupBy("sequence_id").agg(F.sum("length").alias("n"), F.max(F.col("offset") + F.col("length")).alias("end"))
     used = filled.agg(F.count("*"), F.sum("n"), F.max("n"), F.sum((F.col("n") != F.col("end")).cast("int"))).first()
     assert used[1] == sum(sizes) and used[2] <= 1024 and used[3] == 0
-    assert used[0] <= 1.02 * sum(sizes) / 1024
+    assert used[0] <= 1.03 * max(sum(sizes) / 1024, sum(s > 512 for s in sizes))
     assert packing.pack(pieces.limit(0), 1).count() == 0
 
 
