@@ -22,7 +22,7 @@ _LITERAL = "\0" + SPACE  # the sign itself in a text: no piece, so it becomes by
 _MASK, _ODD = (1 << 64) - 1, 0x9E3779B97F4A7C15
 # pieces never reach from a word over the space behind it or hold a line break, so words are independent
 _WORD = re.compile(r"\n| *[^ \n]+| +")
-_LONG = 32
+_LONG, _TOGETHER = 32, 8192  # words of up to so many characters go together, so many at a time to stay in the cache
 
 
 @dataclass(frozen=True)
@@ -134,48 +134,49 @@ def segment_all(words: list[str], known: PieceVocabulary, dropout: float, keys:
 
     single = np.flatnonzero(lengths > _LONG).tolist()
     for shortest, longest in ((0, 6), (6, 9), (9, 12), (12, 16), (16, _LONG)):
-        chosen = np.flatnonzero((lengths > shortest) & (lengths <= longest))
-        if not len(chosen):
-            continue
-        width = longest + 2  # room for the neighbours of the last piece, which merge with nothing
-        points = np.frombuffer("".join([words[i].ljust(width, "\0") for i in chosen]).encode("utf-32-le"), dtype="<u4").reshape(-1, width)
-        inside = np.arange(width) < lengths[chosen, None]
-        pieces = np.where(inside, known.characters[points], -1)
-        plain = ((pieces >= 0) == inside).all(axis=1)
-        single += chosen[~plain].tolist()
-        chosen, pieces = chosen[plain], pieces[plain]
-        result, row_of, key = pieces.copy(), np.arange(len(chosen)), keys[chosen]
-        after = np.tile(np.arange(1, width + 1), (len(chosen), 1))
-        before = after - 2
-
-        def rank(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-            pair = left.astype(np.int64) << 32 | right
-            at = np.searchsorted(known.pairs, pair).clip(max=len(known.pairs) - 1)
-            return np.where((left >= 0) & (right >= 0) & (known.pairs[at] == pair), known.merges[at], never)
-
-        agenda = np.full(pieces.shape, never, dtype=np.int32)
-        agenda[:, :-1] = rank(pieces[:, :-1], pieces[:, 1:])
-        while len(agenda):
-            i = agenda.argmin(axis=1)
-            row = np.arange(len(agenda))
-            best = agenda[row, i]
-            open_ = best < never
-            if not open_.all():
-                result[row_of[~open_]] = pieces[~open_]
-                agenda, pieces, after, before, row_of, key = (x[open_] for x in (agenda, pieces, after, before, row_of, key))
+        group = np.flatnonzero((lengths > shortest) & (lengths <= longest))
+        for chosen in np.split(group, range(_TOGETHER, len(group), _TOGETHER)):
+            if not len(chosen):
                 continue
-            skipped = (key ^ (i.astype(np.uint64) << np.uint64(32) | best.astype(np.uint64))) * np.uint64(_ODD) >> np.uint64(32) < limit
-            agenda[row[skipped], i[skipped]] = never
-            row, i, best = row[~skipped], i[~skipped], best[~skipped]
-            j = after[row, i]
-            k, h = after[row, j], before[row, i]
-            made = known.by_rank[best]
-            pieces[row, i], pieces[row, j], agenda[row, j] = made, -1, never
-            after[row, i], before[row, k] = k, i
-            agenda[row, i] = rank(made, pieces[row, k])
-            has = h >= 0
-            agenda[row[has], h[has]] = rank(pieces[row[has], h[has]], made[has])
-        keep(chosen, (result >= 0).sum(axis=1), result[result >= 0])
+            width = longest + 2  # room for the neighbours of the last piece, which merge with nothing
+            points = np.frombuffer("".join([words[i].ljust(width, "\0") for i in chosen]).encode("utf-32-le"), dtype="<u4").reshape(-1, width)
+            inside = np.arange(width) < lengths[chosen, None]
+            pieces = np.where(inside, known.characters[points], -1)
+            plain = ((pieces >= 0) == inside).all(axis=1)
+            single += chosen[~plain].tolist()
+            chosen, pieces = chosen[plain], pieces[plain]
+            result, row_of, key = pieces.copy(), np.arange(len(chosen)), keys[chosen]
+            after = np.tile(np.arange(1, width + 1, dtype=np.int16), (len(chosen), 1))
+            before = after - 2
+
+            def rank(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+                pair = left.astype(np.int64) << 32 | right
+                at = np.searchsorted(known.pairs, pair).clip(max=len(known.pairs) - 1)
+                return np.where((left >= 0) & (right >= 0) & (known.pairs[at] == pair), known.merges[at], never)
+
+            agenda = np.full(pieces.shape, never, dtype=np.int32)
+            agenda[:, :-1] = rank(pieces[:, :-1], pieces[:, 1:])
+            while len(agenda):
+                i = agenda.argmin(axis=1)
+                row = np.arange(len(agenda))
+                best = agenda[row, i]
+                open_ = best < never
+                if not open_.all():
+                    result[row_of[~open_]] = pieces[~open_]
+                    agenda, pieces, after, before, row_of, key = (x[open_] for x in (agenda, pieces, after, before, row_of, key))
+                    continue
+                skipped = (key ^ (i.astype(np.uint64) << np.uint64(32) | best.astype(np.uint64))) * np.uint64(_ODD) >> np.uint64(32) < limit
+                agenda[row[skipped], i[skipped]] = never
+                row, i, best = row[~skipped], i[~skipped], best[~skipped]
+                j = after[row, i]
+                k, h = after[row, j], before[row, i]
+                made = known.by_rank[best]
+                pieces[row, i], pieces[row, j], agenda[row, j] = made, -1, never
+                after[row, i], before[row, k] = k, i
+                agenda[row, i] = rank(made, pieces[row, k])
+                has = h >= 0
+                agenda[row[has], h[has]] = rank(pieces[row[has], h[has]], made[has])
+            keep(chosen, (result >= 0).sum(axis=1), result[result >= 0])
     for i in single:
         ids = segment(words[i], known, dropout, int(keys[i]))
         keep(np.array([i]), np.array([len(ids)]), np.array(ids, dtype=np.int32))
