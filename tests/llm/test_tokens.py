@@ -45,6 +45,8 @@ def test_segmentations_vary_and_decode_to_the_text(spark, model_file):
         rows = docs.select("text", ids.alias("ids")).withColumn("back", merge_dropout.decoded(F.col("ids"), model_file)).collect()
         assert all(r.back == r.text for r in rows)
         runs.append([r.ids for r in rows])
+        both = docs.select(merge_dropout.round_trip(F.col("text"), model_file, dropout=0.3, seed=seed).alias("b")).select("b.*").collect()
+        assert [r.piece_ids for r in both] == runs[-1] and all(r.lossless for r in both)
     assert runs[0] == runs[1] != runs[2]
     assert docs.limit(0).select(merge_dropout.encoded(F.col("text"), model_file)).count() == 0
 

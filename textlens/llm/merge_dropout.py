@@ -8,6 +8,7 @@ that vary with the seed but decode to the same text.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
@@ -209,7 +210,7 @@ def encode(texts: list[str | None], known: PieceVocabulary, dropout: float, seed
 
 
 def encoded(text: Column, model_file: str, dropout: float = 0.1, seed: int = 0, draws: int = 4,
-            batch: int = 2000) -> Column:
+            batch: int = 1000) -> Column:
     """Piece ids of the whole text; null for a null text, no ids for an empty one.
 
     The result depends only on the text and the seed. ``dropout`` 0 gives the
@@ -217,21 +218,48 @@ def encoded(text: Column, model_file: str, dropout: float = 0.1, seed: int = 0,
     """
 
     @F.pandas_udf("array<int>")
-    def ids(texts: pd.Series) -> pd.Series:
-        known, out = vocabulary(model_file), []
-        for at in range(0, len(texts), batch):
-            out += encode(texts.iloc[at:at + batch].tolist(), known, dropout, seed, draws)
-        return pd.Series(out, dtype=object)
+    def ids(series: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for _, found in _encoded_batches(series, model_file, dropout, seed, draws, batch):
+            yield pd.Series(found, dtype=object)
 
     return ids(text)
 
 
+def _encoded_batches(series: Iterator[pd.Series], model_file: str, dropout: float, seed: int, draws: int,
+                     batch: int) -> Iterator[tuple[list[str | None], list[np.ndarray | None]]]:
+    """Texts with their ids, ``batch`` at a time, so that no task holds the ids of many texts."""
+    known = vocabulary(model_file)
+    for all_texts in series:
+        for at in range(0, len(all_texts), batch):
+            texts = all_texts.iloc[at:at + batch].tolist()
+            yield texts, encode(texts, known, dropout, seed, draws)
+
+
+def decode(ids: np.ndarray, known: PieceVocabulary) -> str:
+    """The text of piece ids, without the space that encoding puts before it."""
+    return b"".join(map(known.written.__getitem__, ids.tolist())).decode("utf-8", "replace")[1:]
+
+
 def decoded(piece_ids: Column, model_file: str) -> Column:
     """The text of piece ids; null for null."""
 
     @F.pandas_udf("string")
     def text(rows: pd.Series) -> pd.Series:
-        written = vocabulary(model_file).written
-        return rows.map(lambda ids: b"".join(map(written.__getitem__, ids.tolist())).decode("utf-8", "replace")[1:], na_action="ignore")
+        known = vocabulary(model_file)
+        return rows.map(lambda ids: decode(ids, known), na_action="ignore")
 
     return text(piece_ids)
+
+
+def round_trip(text: Column, model_file: str, dropout: float = 0.1, seed: int = 0, draws: int = 4, batch: int = 1000) -> Column:
+    """Struct ``(piece_ids, lossless)``: :func:`encoded`, and whether it decodes
+    to the text again, checked where the ids are made; null texts are lossless."""
+
+    @F.pandas_udf("piece_ids array<int>, lossless boolean")
+    def both(series: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        known = vocabulary(model_file)
+        for texts, ids in _encoded_batches(series, model_file, dropout, seed, draws, batch):
+            same = [found is None or decode(found, known) == t for t, found in zip(texts, ids)]
+            yield pd.DataFrame({"piece_ids": pd.Series(ids, dtype=object), "lossless": same})
+
+    return both(text)
