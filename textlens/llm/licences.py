@@ -88,17 +88,18 @@ def notice_licences(notices: DataFrame, min_cosine: float = 0.6) -> DataFrame:
     rows, other_idf = _template_terms()
     spark = notices.sparkSession
     templates = spark.createDataFrame(rows, "term string, idf double, licence string, template int, weight double")
-    counts = (notices.select("notice", F.explode(_terms(F.col("notice"))).alias("term")).groupBy("notice", "term").count())
+    texts = notices.select("notice", F.md5("notice").alias("id"))  # a row per term carries the digest, not the text
+    counts = texts.select("id", F.explode(_terms(F.col("notice"))).alias("term")).groupBy("id", "term").count()
     # the templates are constants of this module, so both sides of these joins that are broadcast have a fixed size
     weighted = counts.join(F.broadcast(templates.select("term", "idf").distinct()), "term", "left").withColumn(
         "own", F.col("count") * F.coalesce("idf", F.lit(other_idf))).drop("idf")
-    norms = weighted.groupBy("notice").agg(F.sqrt(F.sum(F.col("own") ** 2)).alias("norm"))
-    products = (weighted.join(F.broadcast(templates.drop("idf")), "term").groupBy("notice", "licence", "template")
+    norms = weighted.groupBy("id").agg(F.sqrt(F.sum(F.col("own") ** 2)).alias("norm"))
+    products = (weighted.join(F.broadcast(templates.drop("idf")), "term").groupBy("id", "licence", "template")
                 .agg(F.sum(F.col("own") * F.col("weight")).alias("product")))
     cosine = F.round(F.col("product") / F.col("norm"), 9)
     best = F.max(F.struct(cosine.alias("cosine"), F.col("licence")))
-    return (products.join(norms, "notice").groupBy("notice").agg(best.alias("best"))
-            .select("notice", "best.licence", "best.cosine").where(F.col("cosine") >= min_cosine))
+    found = products.join(norms, "id").groupBy("id").agg(best.alias("best")).where(F.col("best.cosine") >= min_cosine)
+    return texts.join(found, "id").select("notice", "best.licence", "best.cosine")
 
 
 def file_licences(files: DataFrame, path_col: str = "path", text_col: str = "text", min_cosine: float = 0.6) -> DataFrame:
