@@ -82,3 +82,10 @@ def test_trial_csv_round_trip(spark, tmp_path):
     trial_io.append_trials(log.limit(1), path)
     back = trial_io.read_trials(spark, path)
     assert sorted(back.collect()) == sorted(log.collect() + log.limit(1).collect())
+
+
+def test_weighted_f1_of_no_rows(spark):
+    from textlens.operators.metrics import weighted_f1
+
+    nothing = spark.createDataFrame([], "truth string, guess string")
+    assert weighted_f1(nothing, "truth", "guess").first().n == 0

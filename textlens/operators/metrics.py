@@ -70,7 +70,7 @@ def weighted_f1(predictions: DataFrame, true_col: str, pred_col: str,
 def weighted_from_scores(scores: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """``n``, weighted F1 and accuracy from per-class scores."""
     return scores.groupBy(*keys).agg(
-        F.sum("support").cast("long").alias("n"),
+        F.coalesce(F.sum("support"), F.lit(0)).cast("long").alias("n"),
         (F.sum(F.col("support") * F.col("f1")) / F.sum("support")).alias("weighted_f1"),
         (F.sum("tp") / F.sum("support")).alias("accuracy"))
 

@@ -116,15 +116,15 @@ def complete_scores(scores: DataFrame, candidates: DataFrame) -> DataFrame:
 def ranking_order(rank_by: str = "p_value") -> list:
     """Sort keys of a feature ranking: best score first, then smaller index.
 
-    Scores are compared in single precision. Features with identical
+    Scores are compared at twelve significant digits. Features with identical
     contingency tables have mathematically equal scores, but sums taken in a
     different order (which depends on partitioning) can differ in the last
-    bits of a double; comparing at about seven significant digits makes
-    those ties real, so they go to the smaller index on every run.
+    bits of a double; rounding makes those ties real, so they go to the
+    smaller index on every run, while different scores stay apart.
     """
     if rank_by not in RANKINGS:
         raise ValueError(f"rank_by must be one of {RANKINGS}")
-    score = F.col(rank_by).cast("float")
+    score = F.format_string("%.11e", F.col(rank_by)).cast("double")
     return [score.asc() if rank_by == "p_value" else score.desc(), F.col("index").asc()]
 
 

@@ -156,9 +156,9 @@ def score_features(feats: TrainedFeatures, train_vectors: DataFrame,
     feats.ranked = [int(r["index"]) for r in ranked.collect()]
 
 
-def training_partitions(spark: SparkSession, n_rows: int) -> int:
-    cores = spark.sparkContext.defaultParallelism
-    return max(1, min(cores, math.ceil(n_rows / TRAIN_ROWS_PER_PARTITION)))
+def training_partitions(n_rows: int) -> int:
+    """Partitions of a bounded number of rows each, however many rows there are."""
+    return max(1, math.ceil(n_rows / TRAIN_ROWS_PER_PARTITION))
 
 
 # ---------------------------------------------------------------- featurised splits
@@ -234,7 +234,7 @@ def prepared_train(spark: SparkSession, splits: DataFrame, feats: TrainedFeature
     train = splits.where((F.col("split") == "train") & F.col("label").isNotNull())
     prepared = PipelineModel(stages).transform(train) if stages else train
     prepared = (prepared.select("label", col)
-                .repartition(training_partitions(spark, n_train)).persist(PERSIST))
+                .repartition(training_partitions(n_train)).persist(PERSIST))
     return stages, col, prepared
 
 
@@ -299,7 +299,7 @@ def binary_category_svm(spark: SparkSession, tables_dir: str) -> DataFrame:
         "target", F.when(F.col("label") == 0.0, 1.0).otherwise(0.0))
     n_train = splits.where(F.col("split") == "train").count()
     train = (data.where(F.col("split") == "train").select("target", col)
-             .repartition(training_partitions(spark, n_train)).persist(PERSIST))
+             .repartition(training_partitions(n_train)).persist(PERSIST))
     model = svm(DEFAULT_REG, DEFAULT_ITER).setFeaturesCol(col).setLabelCol("target").fit(train)
     scored = model.transform(data.where(F.col("split").isin("validation", "test")))
     return scored.select("review_id", "split", "target",

@@ -295,7 +295,7 @@ def hashed_term_buckets(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _selected_buckets(spark: SparkSession, vectors: DataFrame, k: int = SELECTED_FEATURES) -> DataFrame:
-    tested = SE.chi_square_scores(vectors, "tfidf", "label")
+    tested = SE.chi_square_scores(vectors, "tf", "label")
     every_bucket = spark.range(FE.DEFAULT_HASH_BUCKETS).select(F.col("id").cast("int").alias("index"))
     return SE.top_features(SE.complete_scores(tested, every_bucket), k, "p_value")
 
@@ -322,4 +322,4 @@ def hashed_document_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
         "review_id", "n_tokens", "n_terms",
         F.size(F.unwrap_udt("tf")["indices"]).alias("n_buckets"),
         F.size(entries).alias("n_selected"),
-        F.element_at(positions, -best["neg"] + 1).cast("int").alias("top_bucket"))
+        F.when(best.isNotNull(), F.element_at(positions, -best["neg"] + 1)).cast("int").alias("top_bucket"))

@@ -75,4 +75,4 @@ scored AS (SELECT v.term, v.term_index,
                   CASE WHEN coalesce(s.levels, 1) > 1 THEN s.dof ELSE 0 END AS dof
            FROM vocab v LEFT JOIN stat s USING (term))
 SELECT term, statistic, dof FROM scored
-ORDER BY statistic::FLOAT DESC, term_index LIMIT 2000"""
+ORDER BY format('{:.11e}', statistic)::DOUBLE DESC, term_index LIMIT 2000"""
