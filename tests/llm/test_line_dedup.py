@@ -1,4 +1,4 @@
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 from textlens.llm import line_dedup
 
@@ -9,11 +9,11 @@ def brute(rows, min_sites, max_share=0.5):
         for line in (text or "").split("\n"):
             if line.strip(" \t\r") and source is not None:
                 sites[line.strip(" \t\r")].add(source)
-    out = []
+    out, copies = [], Counter(text for text, _ in rows)
     for text, source in rows:
         lines = [] if text is None else text.split("\n")
         cut = [x for x in lines if len(sites.get(x.strip(" \t\r"), ())) >= min_sites]
-        if cut and sum(map(len, cut)) <= max_share * len(text):
+        if cut and (copies[text] == 1 or sum(map(len, cut)) <= max_share * len(text)):
             out.append(("\n".join(x for x in lines if x not in cut), source, len(cut)))
         else:
             out.append((text, source, 0))
@@ -30,6 +30,13 @@ def test_cuts_lines_by_distinct_sites(spark):
         assert got == brute(rows, min_sites)
 
 
+def test_mostly_boilerplate_pages_are_cleaned_and_copies_stay(spark):
+    menu, article = "home | products | about us | contact", "an article that\nmany sites copy"
+    rows = [(f"{menu}\nown {i}\n{menu}", f"s{i}") for i in range(4)] + [(article, f"s{i}") for i in range(4)] + [(menu, "s9")]
+    got = line_dedup.remove_boilerplate(spark.createDataFrame(rows, "text string, source string"), min_sites=3).collect()
+    assert sorted((r.text, r.lines_removed) for r in got) == sorted([(f"own {i}", 2) for i in range(4)] + [(article, 0)] * 4 + [("", 1)])
+
+
 def test_exact_counts_near_the_threshold(spark):
     rows = [(f"line {n}", f"site {s}") for n in (190, 199, 200, 201, 215) for s in range(n)]
     found = line_dedup.boilerplate_lines(spark.createDataFrame(rows, "text string, source string"), min_sites=200)

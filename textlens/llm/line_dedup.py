@@ -40,15 +40,19 @@ def remove_boilerplate(docs: DataFrame, site_col: str = "source", text_col: str
                        max_share: float = 0.5) -> DataFrame:
     """``docs`` with boilerplate lines cut from their texts, and ``lines_removed``.
 
-    A document of which boilerplate makes up more than ``max_share`` is a copy
-    of others rather than a page with boilerplate on it; it stays whole, for
-    the removal of duplicates to judge. Null and empty texts stay as they are,
-    repeated rows stay repeated, and all other columns are kept.
+    A text that many sites copy consists of lines that many sites share. So
+    where several documents have the same text and boilerplate makes up more
+    than ``max_share`` of it, they stay whole, for the removal of duplicates to
+    judge. Every other document loses all its boilerplate, even if nothing else
+    is on it. Null and empty texts stay as they are, repeated rows stay
+    repeated, and all other columns are kept.
     """
     common = saved(boilerplate_lines(docs, site_col, text_col, min_sites).select("line"))
     # by text rather than by document: copies are looked up once, and rows need no key
     found = (docs.select(_digest(F.col(text_col)).alias("text_key"), F.explode(_line_keys(F.col(text_col))).alias("line"))
              .join(common, "line").groupBy("text_key").agg(F.collect_set("line").alias("common_lines")))
+    copied = docs.groupBy(_digest(F.col(text_col)).alias("text_key")).count().where("count > 1").select("text_key", F.lit(True).alias("copied"))
+    found = found.join(copied, "text_key", "left")
     rows = docs.select(F.struct("*").alias("row"), _digest(F.col(text_col)).alias("text_key"))
     text = F.col("row").getField(text_col)
     parts = F.transform(F.split(text, "\n"), lambda line: F.struct(
@@ -56,7 +60,7 @@ def remove_boilerplate(docs: DataFrame, site_col: str = "source", text_col: str
     cut = F.filter("parts", lambda p: p["cut"])
     kept = F.filter("parts", lambda p: ~p["cut"])
     size = F.aggregate(cut, F.lit(0).cast("long"), lambda n, p: n + F.length(p["line"]))
-    removes = F.col("common_lines").isNotNull() & (size <= max_share * F.length(text))
+    removes = F.col("common_lines").isNotNull() & (F.col("copied").isNull() | (size <= max_share * F.length(text)))
     return (rows.join(saved(found), "text_key", "left").withColumn("parts", F.when(F.col("common_lines").isNotNull(), parts))
             .withColumn("removes", removes)
             .select(*[(F.when(F.col("removes"), F.array_join(F.transform(kept, lambda p: p["line"]), "\n")).otherwise(text)
