@@ -31,3 +31,27 @@ def test_each_template_is_closest_to_itself(spark):
     texts = [(t, name) for name, all_ in licences.TEMPLATES.items() for t in all_]
     found = {r.notice: (r.licence, r.cosine) for r in licences.notice_licences(spark.createDataFrame(texts, "notice string, name string")).collect()}
     assert found == {t: (name, 1.0) for t, name in texts}
+
+
+def test_notices_with_other_text_around_them(spark):
+    # made-up people and projects
+    expected = {
+        "Copyright (c) 2019 Jane Doe. Released under the MIT License.": "MIT",
+        "Copyright (c) 2019 Jane Doe, released under the MIT License": "MIT",
+        "Copyright 2021 Jane Doe and the Frob authors, MIT License": "MIT",
+        "# Frob (c) 2020 Jane Doe is distributed under the terms of the MIT license, see the file beside this one": "MIT",
+        "// Copyright 2018 Frob Inc. All rights reserved. Licensed under the Apache License, Version 2.0.": "Apache-2.0",
+        "Frob by Jane Doe, 2017, is made available under the Apache\n * License, Version 2.0, to all who ask for it": "Apache-2.0",
+        "Frob, (c) 2016 Jane Doe of Frobton, is under the GNU General Public License, version 2, like all her work": "GPL-2.0",
+        "Frob, (c) 2016 Jane Doe of Frobton, is under the GNU General Public License v3, like all her work": "GPL-3.0",
+        "/* SPDX-License-Identifier: MIT */": "MIT",
+        "# Copyright 2020 Jane Doe  SPDX-License-Identifier: apache-2.0": "Apache-2.0",
+        "<!-- SPDX-License-Identifier: EUPL-1.2 -->": "EUPL-1.2",
+        "// SPDX-License-Identifier: (MIT OR Apache-2.0) AND CC-BY-4.0": "(MIT OR Apache-2.0) AND CC-BY-4.0",
+        "released under the same license as the work it is based on": None,
+        "software distributed under the License is distributed on an as is basis": None,
+        "She drove, without a driving licence, under the bridge. Her fishing licence was lost.": None,
+    }
+    files = spark.createDataFrame([(f"{i}/x", t) for i, t in enumerate(expected)], "path string, text string")
+    got = {int(r.path.split("/")[0]): r.licence for r in licences.file_licences(files).collect()}
+    assert {t: got[i] for i, t in enumerate(expected)} == expected

@@ -53,17 +53,26 @@ TEMPLATES = {
 }
 # every notice names itself by one of these
 _CUE = r"(?i)licen[cs]|copyright|permission|permitted|public domain|SPDX"
+# "under the X License, version N" or ", X License": a licence's name without the names and years around it
+_GAP = r"""[\s/*#"'-]{1,12}"""
+_NAMED = (r"(?i)(?:\bunder|[,:;(])(?:GAP)?(?:(?!licen[cs]e|under\b)[\p{L}\p{N}.]+GAP){1,10}licen[cs]e\b"
+          r"(?:[\s/*#,(-]{0,12}v(?:ersion)?[\s/*#.]{0,12}[0-9]+(?:\.[0-9]+)*)?").replace("GAP", _GAP)
+# a tag names its licence, or several joined by operators, exactly
+_ID = r"(?:[A-Za-z0-9]+(?:[.:-][A-Za-z0-9]+)*\+?|\([^()\n]+\))"
+_TAG = rf"(?i:SPDX-License-Identifier):[ \t]*({_ID}(?:[ \t]+(?:AND|OR|WITH)[ \t]+{_ID})*)"
 _LICENCE_FILE = r"(?i)^(licen[cs]e|copying|unlicense)([.-].*)?$"
 
 
 def _terms(text: Column) -> Column:
-    return F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda t: t != "")
+    return F.filter(F.split(F.regexp_replace(F.lower(text), r"\bv(?=[0-9])", "version "), r"[^\p{L}\p{N}]+"), lambda t: t != "")
 
 
 def _notices(text: Column) -> Column:
-    """Lines and paragraphs of the whole text that may be licence notices."""
+    """Lines, paragraphs, their sentences and named licences of the whole text that may be licence notices."""
     text = F.coalesce(text, F.lit(""))
-    parts = F.array_distinct(F.concat(F.split(text, "\n"), F.split(text, r"\n[\s/*#;-]*\n")))
+    blocks = F.filter(F.concat(F.split(text, "\n"), F.split(text, r"\n[\s/*#;-]*\n")), lambda p: p.rlike(_CUE))
+    sentences = F.flatten(F.transform(blocks, lambda p: F.split(p, r"(?<=[.!?])\s+")))
+    parts = F.array_distinct(F.concat(blocks, sentences, F.regexp_extract_all(text, F.lit(_NAMED), F.lit(0))))
     return F.when(text.rlike(_CUE), F.filter(parts, lambda p: p.rlike(_CUE))).otherwise(F.array().cast("array<string>"))
 
 
@@ -82,13 +91,17 @@ def _template_terms() -> tuple[list[tuple], float]:
 def notice_licences(notices: DataFrame, min_cosine: float = 0.6) -> DataFrame:
     """``(notice, licence, cosine)``: the closest template of each distinct ``notice``, if it is close enough.
 
+    A notice with an SPDX tag has the licence that the tag names, with or without a template, at cosine 1.
     Inverse document frequencies come from the templates, so a file's result
     doesn't depend on the other files.
     """
     rows, other_idf = _template_terms()
     spark = notices.sparkSession
     templates = spark.createDataFrame(rows, "term string, idf double, licence string, template int, weight double")
-    texts = notices.select("notice", F.md5("notice").alias("id"))  # a row per term carries the digest, not the text
+    known = F.create_map(*[F.lit(x) for name in TEMPLATES for x in (name.lower(), name)])
+    tag = F.regexp_extract("notice", _TAG, 1)
+    tagged = notices.where(tag != "").select("notice", F.coalesce(known[F.lower(tag)], tag).alias("licence"), F.lit(1.0).alias("cosine"))
+    texts = notices.where(tag == "").select("notice", F.md5("notice").alias("id"))  # a row per term carries the digest, not the text
     counts = texts.select("id", F.explode(_terms(F.col("notice"))).alias("term")).groupBy("id", "term").count()
     # the templates are constants of this module, so both sides of these joins that are broadcast have a fixed size
     weighted = counts.join(F.broadcast(templates.select("term", "idf").distinct()), "term", "left").withColumn(
@@ -99,7 +112,7 @@ def notice_licences(notices: DataFrame, min_cosine: float = 0.6) -> DataFrame:
     cosine = F.round(F.col("product") / F.col("norm"), 9)
     best = F.max(F.struct(cosine.alias("cosine"), F.col("licence")))
     found = products.join(norms, "id").groupBy("id").agg(best.alias("best")).where(F.col("best.cosine") >= min_cosine)
-    return texts.join(found, "id").select("notice", "best.licence", "best.cosine")
+    return texts.join(found, "id").select("notice", "best.licence", "best.cosine").union(tagged)
 
 
 def file_licences(files: DataFrame, path_col: str = "path", text_col: str = "text", min_cosine: float = 0.6) -> DataFrame:
