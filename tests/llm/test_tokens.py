@@ -23,7 +23,7 @@ def test_without_dropout_it_is_the_models_own_encoding(model_file):
 
     model = sentencepiece.SentencePieceProcessor(model_file=model_file)
     texts = [t for t in TEXTS if t is not None and "▁" not in t]
-    for text, ids in zip(texts, merge_dropout.encode(texts, merge_dropout.vocabulary(model_file), 0.0, 3, 4)):
+    for text, ids in zip(texts, merge_dropout.encode(texts, merge_dropout.vocabulary(model_file), 0.0, 3)):
         assert ids.tolist() == model.encode(text)
 
 
@@ -51,6 +51,30 @@ def test_segmentations_vary_and_decode_to_the_text(spark, model_file):
     assert docs.limit(0).select(merge_dropout.encoded(F.col("text"), model_file)).count() == 0
 
 
+def test_every_occurrence_has_a_segmentation_of_its_own(model_file):
+    known = merge_dropout.vocabulary(model_file)
+    # one merge makes " a" + "t", so a tenth of its occurrences must be split, wherever they stand
+    for word in ("at", "in", "on", "he"):
+        ids = merge_dropout.encode([f"{word} " * 5000], known, 0.1, 0)[0]
+        assert len(set(ids.tolist())) > 2 and 0.05 < (len(ids) - 5001) / 5000 < 0.35
+    words = merge_dropout.encode(["international " * 3000], known, 0.1, 0)[0]
+    text = merge_dropout.decode(words, known)
+    forms = {tuple(merge_dropout.encode(["international"], known, 0.1, 0, [str(i)])[0].tolist()) for i in range(300)}
+    assert text == "international " * 3000 and len(forms) > 8
+
+
+def test_shared_results_equal_those_of_each_key(model_file):
+    known, rng = merge_dropout.vocabulary(model_file), random.Random(5)
+    words = [rng.choice(["the", "nation", "ß☃x", "a" * 40, "reading"]) for _ in range(500)]
+    keys = np.array([rng.getrandbits(64) for _ in words], dtype=np.uint64)
+    found = merge_dropout.segment_all(words, known, 0.0, keys)
+    skipping = set(merge_dropout._skipping(np.arange(len(words)), keys, found, np.uint64(int(0.1 * 2**32))).tolist())
+    for i, word in enumerate(words):
+        if i not in skipping:
+            assert merge_dropout.segment(word, known, 0.1, int(keys[i])) == merge_dropout.segment(word, known)
+    assert 0 < len(skipping) < len(words)
+
+
 def best_count(word, scores, unknown):
     """Every segmentation of a short word, without a trie."""
     if not word:

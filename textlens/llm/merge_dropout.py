@@ -24,6 +24,7 @@ _MASK, _ODD = (1 << 64) - 1, 0x9E3779B97F4A7C15
 # pieces never reach from a word over the space behind it or hold a line break, so words are independent
 _WORD = re.compile(r"\n| *[^ \n]+| +")
 _LONG, _TOGETHER = 32, 8192  # words of up to so many characters go together, so many at a time to stay in the cache
+_CHECKED = 1 << 16  # occurrences whose merges are looked at together
 
 
 @dataclass(frozen=True)
@@ -76,10 +77,10 @@ def vocabulary(model_file: str) -> PieceVocabulary:
                            np.array([ids[p] for p in in_order], dtype=np.int32), characters, pairs.copy(), merges.astype(np.int32))
 
 
-def segment(word: str, known: PieceVocabulary, dropout: float = 0.0, key: int = 0) -> list[int]:
+def segment(word: str, known: PieceVocabulary, dropout: float = 0.0, key: int = 0, made: list[int] | None = None) -> list[int]:
     """Piece ids of one word. Each merge that comes up on the agenda, a heap of
     ranks, is skipped for good if the hash of ``key``, its place and its piece
-    falls below ``dropout``."""
+    falls below ``dropout``. ``made`` receives place and rank of the others."""
     parts = [SPACE if c == " " else _LITERAL if c == SPACE else c for c in word]
     count, ranks, limit = len(parts), known.ranks, int(dropout * 2**32)
     after, before = list(range(1, count + 1)), list(range(-1, count - 1))
@@ -92,6 +93,8 @@ def segment(word: str, known: PieceVocabulary, dropout: float = 0.0, key: int =
             continue  # one of the two has been merged meanwhile
         if ((key ^ (i << 32 | rank)) * _ODD & _MASK) >> 32 < limit:
             continue
+        if made is not None:
+            made.append(i << 32 | rank)
         parts[i], parts[j] = merged, ""
         after[i] = k = after[j]
         if k < count:
@@ -107,13 +110,22 @@ def segment(word: str, known: PieceVocabulary, dropout: float = 0.0, key: int =
     return out
 
 
+def _skips(keys: np.ndarray, merges: np.ndarray, limit: np.uint64) -> np.ndarray:
+    return (keys ^ merges) * np.uint64(_ODD) >> np.uint64(32) < limit
+
+
 @dataclass
 class Segmented:
-    """Piece ids of many words in one array; word ``i`` has ``sizes[i]`` of them from ``starts[i]``."""
+    """Piece ids of many words in one array; word ``i`` has ``sizes[i]`` of them from ``starts[i]``.
+
+    ``merges`` holds place and rank of every merge made, and ``merged`` the word it belongs to.
+    """
 
     starts: np.ndarray
     sizes: np.ndarray
     pieces: np.ndarray
+    merges: np.ndarray
+    merged: np.ndarray
 
 
 def segment_all(words: list[str], known: PieceVocabulary, dropout: float, keys: np.ndarray) -> Segmented:
@@ -125,6 +137,7 @@ def segment_all(words: list[str], known: PieceVocabulary, dropout: float, keys:
     """
     lengths = np.fromiter(map(len, words), dtype=np.int64, count=len(words))
     starts, sizes, done, total = np.zeros_like(lengths), np.zeros_like(lengths), [], 0
+    merges, merged = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
     never, limit = np.int32(len(known.by_rank)), np.uint64(int(dropout * 2**32))
 
     def keep(which: np.ndarray, size: np.ndarray, pieces: np.ndarray) -> None:
@@ -166,8 +179,11 @@ def segment_all(words: list[str], known: PieceVocabulary, dropout: float, keys:
                     result[row_of[~open_]] = pieces[~open_]
                     agenda, pieces, after, before, row_of, key = (x[open_] for x in (agenda, pieces, after, before, row_of, key))
                     continue
-                skipped = (key ^ (i.astype(np.uint64) << np.uint64(32) | best.astype(np.uint64))) * np.uint64(_ODD) >> np.uint64(32) < limit
+                merge = i.astype(np.uint64) << np.uint64(32) | best.astype(np.uint64)
+                skipped = _skips(key, merge, limit)
                 agenda[row[skipped], i[skipped]] = never
+                merges.append(merge[~skipped])
+                merged.append(chosen[row_of[~skipped]])
                 row, i, best = row[~skipped], i[~skipped], best[~skipped]
                 j = after[row, i]
                 k, h = after[row, j], before[row, i]
@@ -179,60 +195,96 @@ def segment_all(words: list[str], known: PieceVocabulary, dropout: float, keys:
                 agenda[row[has], h[has]] = rank(pieces[row[has], h[has]], made[has])
             keep(chosen, (result >= 0).sum(axis=1), result[result >= 0])
     for i in single:
-        ids = segment(words[i], known, dropout, int(keys[i]))
+        made_here: list[int] = []
+        ids = segment(words[i], known, dropout, int(keys[i]), made_here)
         keep(np.array([i]), np.array([len(ids)]), np.array(ids, dtype=np.int32))
-    return Segmented(starts, sizes, np.concatenate([np.empty(0, np.int32), *done]))
-
-
-def encode(texts: list[str | None], known: PieceVocabulary, dropout: float, seed: int, draws: int) -> list[np.ndarray | None]:
-    """Piece ids of each text. Distinct words are segmented once for each of
-    ``draws`` keys, which their occurrences share at random."""
+        merges.append(np.array(made_here, dtype=np.uint64))
+        merged.append(np.full(len(made_here), i))
+    return Segmented(starts, sizes, np.concatenate([np.empty(0, np.int32), *done]), np.concatenate(merges), np.concatenate(merged))
+
+
+def _mixed(x: np.ndarray) -> np.ndarray:
+    """Spread neighbouring numbers over all 64 bits."""
+    x = (x ^ x >> np.uint64(30)) * np.uint64(0xBF58476D1CE4E5B9)
+    x = (x ^ x >> np.uint64(27)) * np.uint64(0x94D049BB133111EB)
+    return x ^ x >> np.uint64(31)
+
+
+def _skipping(which: np.ndarray, key: np.ndarray, found: Segmented, limit: np.uint64) -> np.ndarray:
+    """Places of the occurrences, of words ``which``, whose keys skip a merge that ``found`` makes."""
+    merges = found.merges[np.argsort(found.merged, kind="stable")]
+    counts = np.bincount(found.merged, minlength=len(found.sizes))
+    starts, out = np.cumsum(counts) - counts, [np.empty(0, np.int64)]
+    for at in range(0, len(which), _CHECKED):
+        count = counts[which[at:at + _CHECKED]]
+        place = np.repeat(starts[which[at:at + _CHECKED]] - np.cumsum(count) + count, count) + np.arange(count.sum())
+        skipped = _skips(np.repeat(key[at:at + _CHECKED], count), merges[place], limit)
+        out.append(at + np.unique(np.repeat(np.arange(len(count)), count)[skipped]))
+    return np.concatenate(out)
+
+
+def encode(texts: list[str | None], known: PieceVocabulary, dropout: float, seed: int,
+           documents: list[str | None] | None = None) -> list[np.ndarray | None]:
+    """Piece ids of each text.
+
+    Every occurrence of a word has its own key, made of the document, its place
+    there and the seed. Distinct words are segmented once without dropout; the
+    occurrences whose keys skip none of those merges share the result, and each
+    of the others is segmented for itself.
+    """
     words: list[str] = []
-    ends, picks = [0], []
-    for text in texts:
+    ends, keys = [0], [np.empty(0, np.uint64)]
+    for text, document in zip(texts, documents or [None] * len(texts)):
         words += _WORD.findall(" " + text) if text else []
-        start = np.uint64(xxhash.xxh64_intdigest(text or "", seed))
-        places = (np.arange(len(words) - ends[-1], dtype=np.uint64) + start) * np.uint64(_ODD) >> np.uint64(33)
-        picks.append((places % np.uint64(draws)).astype(np.int64))
+        start = np.uint64(xxhash.xxh64_intdigest(text or "", xxhash.xxh64_intdigest(document or "", seed)))
+        keys.append(_mixed(np.arange(len(words) - ends[-1], dtype=np.uint64) * np.uint64(_ODD) + start))
         ends.append(len(words))
-    codes, distinct = pd.factorize(np.array([*words, None], dtype=object)[:-1])
-    which, pairs = pd.factorize(codes * draws + np.concatenate([np.empty(0, np.int64), *picks]))
-    asked = distinct[pairs // draws].tolist()
-    keys = np.array([xxhash.xxh64_intdigest(w, seed * draws + d) for w, d in zip(asked, (pairs % draws).tolist())], dtype=np.uint64)
-    found = segment_all(asked, known, dropout, keys)
+    key = np.concatenate(keys)
+    which, distinct = pd.factorize(np.array([*words, None], dtype=object)[:-1])
+    found = segment_all(distinct.tolist(), known, 0.0, np.zeros(len(distinct), np.uint64))
+    own = _skipping(which, key, found, np.uint64(int(dropout * 2**32)))
+    varied = segment_all([words[i] for i in own.tolist()], known, dropout, key[own])
+    which[own] = len(distinct) + np.arange(len(own))
+    starts = np.concatenate([found.starts, varied.starts + len(found.pieces)])
+    sizes, pieces = np.concatenate([found.sizes, varied.sizes]), np.concatenate([found.pieces, varied.pieces])
     out: list[np.ndarray | None] = []
     for text, start, end in zip(texts, ends, ends[1:]):
         at = which[start:end]
-        size = found.sizes[at]
-        shift = np.repeat(found.starts[at] - np.cumsum(size) + size, size)
-        out.append(None if text is None else found.pieces[shift + np.arange(len(shift))])
+        size = sizes[at]
+        shift = np.repeat(starts[at] - np.cumsum(size) + size, size)
+        out.append(None if text is None else pieces[shift + np.arange(len(shift))])
     return out
 
 
-def encoded(text: Column, model_file: str, dropout: float = 0.1, seed: int = 0, draws: int = 4,
-            batch: int = 1000) -> Column:
+def encoded(text: Column, model_file: str, dropout: float = 0.1, seed: int = 0, batch: int = 1000,
+            document: Column | None = None) -> Column:
     """Piece ids of the whole text; null for a null text, no ids for an empty one.
 
-    The result depends only on the text and the seed. ``dropout`` 0 gives the
+    The result depends only on the text, the seed and ``document``, an id that
+    gives copies of a text segmentations of their own. ``dropout`` 0 gives the
     model's own encoding. ``model_file`` must be readable on the executors.
     """
 
     @F.pandas_udf("array<int>")
-    def ids(series: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for _, found in _encoded_batches(series, model_file, dropout, seed, draws, batch):
+    def ids(series: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+        for _, found in _encoded_batches(series, model_file, dropout, seed, batch):
             yield pd.Series(found, dtype=object)
 
-    return ids(text)
+    return ids(text, _name(document))
+
+
+def _name(document: Column | None) -> Column:
+    return F.lit("") if document is None else F.coalesce(document.cast("string"), F.lit(""))
 
 
-def _encoded_batches(series: Iterator[pd.Series], model_file: str, dropout: float, seed: int, draws: int,
+def _encoded_batches(series: Iterator[tuple[pd.Series, pd.Series]], model_file: str, dropout: float, seed: int,
                      batch: int) -> Iterator[tuple[list[str | None], list[np.ndarray | None]]]:
     """Texts with their ids, ``batch`` at a time, so that no task holds the ids of many texts."""
     known = vocabulary(model_file)
-    for all_texts in series:
+    for all_texts, documents in series:
         for at in range(0, len(all_texts), batch):
             texts = all_texts.iloc[at:at + batch].tolist()
-            yield texts, encode(texts, known, dropout, seed, draws)
+            yield texts, encode(texts, known, dropout, seed, documents.iloc[at:at + batch].tolist())
 
 
 def decode(ids: np.ndarray, known: PieceVocabulary) -> str:
@@ -251,15 +303,16 @@ def decoded(piece_ids: Column, model_file: str) -> Column:
     return text(piece_ids)
 
 
-def round_trip(text: Column, model_file: str, dropout: float = 0.1, seed: int = 0, draws: int = 4, batch: int = 1000) -> Column:
+def round_trip(text: Column, model_file: str, dropout: float = 0.1, seed: int = 0, batch: int = 1000,
+               document: Column | None = None) -> Column:
     """Struct ``(piece_ids, lossless)``: :func:`encoded`, and whether it decodes
     to the text again, checked where the ids are made; null texts are lossless."""
 
     @F.pandas_udf("piece_ids array<int>, lossless boolean")
-    def both(series: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    def both(series: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
         known = vocabulary(model_file)
-        for texts, ids in _encoded_batches(series, model_file, dropout, seed, draws, batch):
+        for texts, ids in _encoded_batches(series, model_file, dropout, seed, batch):
             same = [found is None or decode(found, known) == t for t, found in zip(texts, ids)]
             yield pd.DataFrame({"piece_ids": pd.Series(ids, dtype=object), "lossless": same})
 
-    return both(text)
+    return both(text, _name(document))
