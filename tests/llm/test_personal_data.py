@@ -54,6 +54,16 @@ def test_field_finds_new_spellings_and_leaves_numbers_alone():
     assert found > 8 * missed and false <= 4
 
 
+def test_short_addresses_and_capital_words_are_found():
+    for kind, written in [("email", "jane.doe [AT] example.com"), ("email", "jane.doe(At)example [DOT] com"), ("ip", "10[.]0[.]0[.]5"),
+                          ("ip", "8[.]8[.]8[.]8"), ("ip", "8 [dot] 8 [dot] 4 [dot] 4"), ("ip", "192[.]168[.]0[.]1"), ("ip", "1(.)1(.)1(.)1")]:
+        for text in (written, f"write to {written} today", f"see {written}, or ask\n"):
+            at = text.index(written)
+            assert pd_.all_spans(text, pd_.train())[1] == [(kind, at, at + len(written))], text
+    for text in ("chapters 1, 2, 3, 4", "[1] [2] [3] [4]", "look [AT] that thing", "300[.]400[.]500[.]600"):
+        assert pd_.all_spans(text, pd_.train())[1] == [], text
+
+
 def test_best_cut_beats_every_other_cut():
     import itertools
 

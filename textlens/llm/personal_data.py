@@ -66,10 +66,13 @@ def base_spans(text: str) -> list[Span]:
 
 MAX_ATOMS, MAX_CHARS = 24, 60
 _ATOM = re.compile(r"[0-9]+|[^\W\d_]+|.", re.DOTALL)
-# seven digits with small gaps, or an at sign in words: nothing else can be an entity
-_TRIGGER = re.compile(r"(?<![0-9])[0-9](?:[^0-9\n]{0,3}[0-9]){6,}|[(\[] ?at ?[)\]]")
-_AT_WORD = re.compile(r"[(\[] ?at ?[)\]]")
-_DOMAIN_WORDS = re.compile(r"[A-Za-z0-9-]+(?: ?(?:\.|[(\[] ?dot ?[)\]]) ?[A-Za-z0-9-]+)+")
+# four short numbers with a disguised dot between them
+_QUAD = r"(?<![0-9])[0-9]{1,3}(?:(?: \. | ?[(\[] ?(?:\.|(?i:dot)) ?[)\]] ?| (?i:dot) )[0-9]{1,3}){3}(?![0-9])"
+_DISGUISED_IP = re.compile(_QUAD)
+# seven digits with small gaps, such a quad, or an at sign in words: nothing else can be an entity
+_TRIGGER = re.compile(rf"{_QUAD}|(?<![0-9])[0-9](?:[^0-9\n]{{0,3}}[0-9]){{6,}}|[(\[] ?(?i:at) ?[)\]]")
+_AT_WORD = re.compile(r"[(\[] ?at ?[)\]]", re.IGNORECASE)
+_DOMAIN_WORDS = re.compile(r"[A-Za-z0-9-]+(?: ?(?:\.|[(\[] ?(?i:dot) ?[)\]]) ?[A-Za-z0-9-]+)+")
 Segment = tuple[int, int, tuple[str, ...]]
 
 
@@ -83,7 +86,8 @@ def _span_features(text: str, start: int, end: int) -> tuple[str, ...]:
     span = text[start:end]
     at = _AT_WORD.search(span)
     digits = _digits(span)
-    if not at and not 7 <= len(digits) <= 19:
+    quad = not at and 4 <= len(digits) <= 12 and bool(_DISGUISED_IP.fullmatch(span))
+    if not at and not quad and not 7 <= len(digits) <= 19:
         return ()
     groups = re.findall(r"[0-9]+", span)
     marks = sorted({c for c in span if not c.isalnum()})
@@ -92,6 +96,7 @@ def _span_features(text: str, start: int, end: int) -> tuple[str, ...]:
         domain = span[at.end():].strip()
         return (*out, "at", f"local {bool(span[:at.start()].strip())}", f"spaced {' ' in span[:at.start()].strip()}",
                 f"domain {bool(_DOMAIN_WORDS.fullmatch(domain))}")
+    out += ["quad"] if quad else []
     out += [f"digits {len(digits)}", f"groups {min(len(groups), 7)}", f"longest {max(map(len, groups))}",
             f"shortest {min(map(len, groups))}", f"first {span[0] if not span[0].isalnum() else 'word'}", *(f"mark {c}" for c in marks)]
     out += [f"shape {'-'.join(str(len(g)) for g in groups)}"] if len(groups) < 7 else []
@@ -181,10 +186,11 @@ def written_examples(count: int, seed: int) -> list[tuple[str, list[Span]]]:
         kind = rng.choice(KINDS)
         if kind == "email":
             at, dot = some(" [at] ", "(at)", " (at) ", "[at]"), some(".", " [dot] ", " (dot) ", ".")
-            return kind, f"{word()}{some('.', '_', '')}{word()}{at}{word()}{dot}{some('com', 'org', 'net', 'de')}"
+            case = some(str, str.upper)
+            return kind, f"{word()}{some('.', '_', '')}{word()}{case(at)}{word()}{case(dot)}{some('com', 'org', 'net', 'de')}"
         if kind == "ip":
-            gap = some(" . ", "[.]", "(.)")
-            return kind, gap.join(str(rng.randint(11, 255)) for _ in range(4))
+            gap, most = some(" . ", "[.]", "(.)", "[dot]", " [DOT] ", " (dot) ", " dot "), some(9, 255, 255)
+            return kind, gap.join(str(rng.randint(0, most)) for _ in range(4))
         if kind == "card":
             gap = some(".", "  ", "/", " - ")
             d = _check_digit(some("4", "5") + number(14))
@@ -199,7 +205,8 @@ def written_examples(count: int, seed: int) -> list[tuple[str, list[Span]]]:
                     "".join(rng.choices("0123456789abcdef", k=rng.choice([24, 32, 40]))), f"{number(3)},{number(3)},{number(3)}",
                     f"{number(4)} {number(4)} {number(4)} {number(4)}", f"{number(1)}.{number(2)}.{number(3)}.{number(4)}",
                     ", ".join(number(rng.randint(1, 4)) for _ in range(rng.randint(4, 8))), f"{number(3)}-{number(1)}-{number(4)}-{number(4)}-{number(1)}",
-                    f"{word()} [at] {word()} {word()}")
+                    f"{word()} {some('[at]', '[AT]')} {word()} {word()}",
+                    some(" . ", "[.]", " dot ").join(str(rng.randint(256, 999)) for _ in range(4)))
 
     out = []
     for _ in range(count):
