@@ -46,7 +46,8 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The place of every document's tokens in training sequences."""
+    """Every document's tokens and their place in training sequences, which
+    :func:`textlens.llm.packing.sequences` joins."""
     return packing.packed_documents(docs, packing.default_tokenizer_file())
 
 

@@ -22,9 +22,8 @@ def test_round_trip_through_sequences(spark, tokenizer_file):
     encode = Tokenizer.from_file(tokenizer_file).encode
     expected = {i: [*encode(t or "", add_special_tokens=False).ids, 2] for i, t in enumerate(TEXTS)}
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(TEXTS)], "doc_id long, text string, place string")
-    pieces = packing.token_pieces(docs, tokenizer_file).cache()
     placed = packing.packed_documents(docs, tokenizer_file).cache()
-    tokens = {r.sequence_id: np.frombuffer(r.tokens, "<u4") for r in packing.sequences(pieces, placed.select("doc_id", "piece", "sequence_id", "offset")).collect()}
+    tokens = {r.sequence_id: np.frombuffer(r.tokens, "<u4") for r in packing.sequences(placed).collect()}
     assert all(len(t) <= 1024 for t in tokens.values())
     read = {i: [] for i in expected}
     for r in placed.orderBy("doc_id", "piece").collect():

@@ -1,4 +1,7 @@
+import numpy as np
+
 import corpus_pipeline
+from textlens.llm import packing
 
 
 def test_every_stage_keeps_clean_documents_and_columns(spark, tmp_path, sf001):
@@ -12,6 +15,12 @@ def test_every_stage_keeps_clean_documents_and_columns(spark, tmp_path, sf001):
         assert kept.select("doc_id").distinct().count() >= 0.9 * docs.count()
         docs = kept if name != "packing" else docs
     assert kept.count() > docs.count()
+    encoding = packing.byte_level_encoding(packing.default_tokenizer_file())
+    tokens = {r.sequence_id: np.frombuffer(r.tokens, "<u4") for r in packing.sequences(kept).collect()}
+    read = {}
+    for r in kept.drop("tokens").orderBy("doc_id", "piece").collect():
+        read.setdefault(r.doc_id, []).extend(tokens[r.sequence_id][r.offset:r.offset + r.length].tolist())
+    assert {i: encoding.decode(ids[:-1]) for i, ids in read.items()} == {r.doc_id: r.text or "" for r in docs.collect()}
 
 
 def test_empty_and_odd_documents(spark):

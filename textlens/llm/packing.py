@@ -117,7 +117,7 @@ def pack(pieces: DataFrame, groups: int, length_col: str = "length", sequence_le
 
     Pieces are dealt evenly over ``groups`` tasks, each of which packs its own,
     longest first. A group holds its rows in memory, so give it some 100,000
-    pieces without their tokens.
+    pieces without their tokens, or fewer with them.
     Lengths must be between 1 and ``sequence_length``.
     """
 
@@ -131,7 +131,9 @@ def pack(pieces: DataFrame, groups: int, length_col: str = "length", sequence_le
         spots = place_all(frame[length_col].to_numpy(), sequence_length)
         frame["sequence_id"] = spots[:, 0] + frame["task"] * 2**32
         frame["offset"] = spots[:, 1]
-        yield frame.drop(columns=["place", "task"])
+        frame = frame.drop(columns=["place", "task"])
+        for at in range(0, len(frame), 10_000):  # rows may carry tokens, which are copied on their way out
+            yield frame.iloc[at:at + 10_000]
 
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema)
     dealt = (pieces.withColumn("place", F.xxhash64(*pieces.columns)).repartition(groups, "place")
@@ -140,23 +142,23 @@ def pack(pieces: DataFrame, groups: int, length_col: str = "length", sequence_le
 
 
 def packed_documents(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text",
-                     sequence_length: int = 1024, end_id: int = 2, per_group: int = 100_000) -> DataFrame:
-    """Where each piece of each document lies: ``(doc_id, piece, start, length, ids_crc32, sequence_id, offset)``.
+                     sequence_length: int = 1024, end_id: int = 2, per_group: int = 50_000_000) -> DataFrame:
+    """Each piece of each document with its place: ``(doc_id, piece, start, length, tokens, sequence_id, offset)``.
 
-    ``ids_crc32`` identifies the piece's tokens; :func:`sequences` joins the
-    tokens themselves. One row per piece; repeated rows are packed as often as they occur.
+    One row per piece; repeated rows are packed as often as they occur.
+    :func:`sequences` joins the rows to whole sequences. A group packs about
+    ``per_group`` bytes of text and holds their tokens in memory.
     """
     pieces = token_pieces(docs, tokenizer_file, id_col, text_col, sequence_length, end_id)
-    placed = pieces.select("doc_id", "piece", "start", "length", F.crc32("tokens").alias("ids_crc32"))
-    return pack(placed, 1 + docs.count() // per_group, "length", sequence_length)
+    size = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
+    return pack(pieces, 1 + size // per_group, "length", sequence_length)
 
 
-def sequences(pieces: DataFrame, placement: DataFrame) -> DataFrame:
-    """``(sequence_id, tokens)``: the packed sequences themselves, for documents with distinct ids."""
-    parts = pieces.select("doc_id", "piece", "tokens").join(placement, ["doc_id", "piece"])
+def sequences(packed: DataFrame) -> DataFrame:
+    """``(sequence_id, tokens)``: the sequences to train on, from the rows of :func:`packed_documents`."""
     in_order = F.array_sort(F.collect_list(F.struct("offset", "tokens")))
     joined = F.aggregate("parts", F.lit(b""), lambda done, part: F.concat(done, part["tokens"]))
-    return parts.groupBy("sequence_id").agg(in_order.alias("parts")).select("sequence_id", joined.alias("tokens"))
+    return packed.groupBy("sequence_id").agg(in_order.alias("parts")).select("sequence_id", joined.alias("tokens"))
 
 
 def default_tokenizer_file() -> str:
