@@ -42,3 +42,14 @@ def test_texts_without_letters_and_unknown_languages(spark):
     assert all(0 <= p.score <= 1 for p in got)
     nothing = li.fit_language_model(docs.limit(0))
     assert {r.p.lang for r in texts.select(li.language(nothing, F.col("text")).alias("p")).collect()} == {"und"}
+
+
+def test_copies_and_many_languages_hide_none(spark):
+    # made-up languages: each has three words of its own
+    rows = [(" ".join([f"{chr(97 + n % 26)}{chr(97 + n // 26)}{v}r"] * 3 + [f"w{v}"]), f"l{n:03d}") for n in range(120) for v in "aeiou"]
+    rows += [(" ".join(["zzyxq"] * (i % 3 + 1)), "copied") for i in range(30_000)]
+    docs = spark.createDataFrame(rows, "text string, lang string")
+    model = li.fit_language_model(docs, per_language=5)
+    assert len(model.languages) == 121
+    found = docs.distinct().select((li.language(model, F.col("text"))["lang"] == F.col("lang")).cast("int").alias("right"))
+    assert found.agg(F.avg("right")).first()[0] > 0.9

@@ -79,3 +79,12 @@ def test_components_of_chains_stars_and_loops(spark):
 def test_hexadecimal_form(spark):
     row = spark.range(1).select(nd.fingerprint_hex(F.lit(-1)).alias("a"), nd.fingerprint_hex(F.lit(10)).alias("b")).first()
     assert row == ("f" * 16, "0" * 15 + "a")
+
+
+def test_one_row_of_each_group_stays_even_if_ids_clash(spark):
+    one, other = "a page about the weather in spring " * 4, "how to build a boat from oak planks " * 4
+    rows = [(5, one, "a"), (5, other, "b"), (7, one.upper(), "c"), (8, other, "d"), (8, other, "d"), (9, "short", "e"), (9, "short", "e"), (None, "alone", "f")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, key string")
+    got = nd.one_per_group(docs)
+    assert got.columns == docs.columns
+    assert sorted(map(tuple, got.collect()), key=str) == sorted({rows[i] for i in (0, 1, 5, 7)}, key=str)

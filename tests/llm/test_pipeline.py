@@ -31,3 +31,8 @@ def test_empty_and_odd_documents(spark):
         stage(spark, odd, "").collect()
         assert stage(spark, odd.limit(0), "").collect() == []
     assert corpus_pipeline.drop_near_duplicates(spark, odd, "").count() == 2
+
+
+def test_unlabelled_documents_stay(spark):
+    docs = spark.createDataFrame([(i, f"plain words of page {i}", None) for i in range(20)], "doc_id long, text string, lang string")
+    assert corpus_pipeline.keep_identified_languages(spark, docs, "").count() == 20

@@ -22,7 +22,7 @@ def remaining_rows(docs: DataFrame, decided: DataFrame, row_id: Column, row_key:
     Only the list of rows that go is joined with the texts. It is broadcast if
     its measured size allows it.
     """
-    listed = saved(decided.groupBy("id", "key").agg(F.count_if("stays").alias("stay"), F.count("*").alias("n")).where("stay < n"))
+    listed = saved(decided.groupBy("id", "key").agg(F.count_if("stays").alias("stay"), F.count("*").alias("n")).where("stay = 0 or n > 1"))
     rows = docs.select(F.struct("*").alias("row"), row_id.alias("id"), row_key.alias("key"))
 
     def matching(some: DataFrame, how: str) -> DataFrame:

@@ -7,15 +7,19 @@ predicts it from a text; the language whose codeword loses least wins.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from textlens.session import broadcast_if_small
+
 BUCKETS = 4096
 UNDETERMINED = "und"
 _NO_LETTERS = re.compile(r"[\W\d_]+")
+_ENTRY = np.dtype([("bucket", "<u2"), ("value", "<f4")])
 
 
 @dataclass(frozen=True)
@@ -54,25 +58,39 @@ def _features(text: str | None) -> np.ndarray | None:
     return root / np.linalg.norm(root)
 
 
-def training_sample(labelled: DataFrame, text_col: str, language_col: str,
-                    per_language: int, max_languages: int) -> DataFrame:
-    """At most ``per_language`` distinct texts of each of the ``max_languages`` most frequent languages."""
+def training_sample(labelled: DataFrame, text_col: str, language_col: str, per_language: int) -> DataFrame:
+    """At most ``per_language`` distinct texts of each language."""
     rows = labelled.select(F.col(text_col).alias("text"), F.col(language_col).alias("lang")).dropna()
-    sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().orderBy(F.desc("count"), "lang")
-             .limit(max_languages).collect()}
-    if not sizes:
-        return rows.limit(0)
-    # twice the share that is needed, as copies go and hashes scatter
-    share = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, 2.0 * per_language / n))])
     place = F.xxhash64("text")
-    some = rows.where(F.pmod(place, F.lit(1 << 20)) < share[F.col("lang")] * (1 << 20)).dropDuplicates(["lang", "text"])
+    # twice the share of distinct texts that is needed, as they are estimated and hashes scatter
+    sizes = rows.groupBy("lang").agg(F.approx_count_distinct(place).alias("texts"))
+    share = F.least(F.lit(1.0), 2.0 * per_language / F.col("texts"))
+    some = (rows.join(broadcast_if_small(sizes), "lang").where(F.pmod(place, F.lit(1 << 20)) < share * (1 << 20))
+            .select("text", "lang").dropDuplicates(["lang", "text"]))
     order = Window.partitionBy("lang").orderBy(place, "text")
     return some.withColumn("n", F.row_number().over(order)).where(F.col("n") <= per_language).drop("n")
 
 
+class SparseRows:
+    """Feature vectors by their non-zero entries; a block of them at a time is written out in full."""
+
+    def __init__(self, packed: list[bytes], block: int = 1024):
+        rows = [np.frombuffer(p, dtype=_ENTRY) for p in packed]
+        self.blocks = []
+        for at in range(0, len(rows), block):
+            part = rows[at:at + block]
+            self.blocks.append((slice(at, at + len(part)), np.repeat(np.arange(len(part)), [len(r) for r in part]), np.concatenate(part)))
+
+    def __iter__(self) -> Iterator[tuple[slice, np.ndarray]]:
+        for rows, number, entries in self.blocks:
+            full = np.zeros((rows.stop - rows.start, BUCKETS), dtype=np.float32)
+            full[number, entries["bucket"]] = entries["value"]
+            yield rows, full
+
+
 def fit_language_model(labelled: DataFrame, text_col: str = "text", language_col: str = "lang",
-                       per_language: int = 800, max_languages: int = 100, steps: int = 150) -> LanguageModel:
-    """Train on a sample of ``labelled`` rows, bounded by ``per_language`` and ``max_languages``.
+                       per_language: int = 800, steps: int = 150) -> LanguageModel:
+    """Train on at most ``per_language`` distinct texts of every language in ``labelled``.
 
     Rows with a null text or language are ignored. Without any usable row the
     model knows no language.
@@ -80,9 +98,16 @@ def fit_language_model(labelled: DataFrame, text_col: str = "text", language_col
 
     @F.pandas_udf("binary")
     def vector(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: None if (x := _features(t)) is None else x.tobytes())
-
-    sample = (training_sample(labelled, text_col, language_col, per_language, max_languages)
+        def packed(text: str) -> bytes | None:
+            if (x := _features(text)) is None:
+                return None
+            entries = np.zeros(np.count_nonzero(x), dtype=_ENTRY)
+            entries["bucket"] = np.flatnonzero(x)
+            entries["value"] = x[entries["bucket"]]
+            return entries.tobytes()
+        return texts.map(packed)
+
+    sample = (training_sample(labelled, text_col, language_col, per_language)
               .select("lang", vector("text").alias("x")).dropna().toPandas().sort_values(["lang", "x"]))
     languages = sorted(sample["lang"].unique())
     codes = codewords(len(languages))
@@ -90,17 +115,19 @@ def fit_language_model(labelled: DataFrame, text_col: str = "text", language_col
     weights, bias = np.zeros((BUCKETS, bits), np.float32), np.zeros(bits, np.float32)
     if not languages:
         return LanguageModel([], codes, weights, bias, np.ones(bits, np.float32))
-    x = np.frombuffer(b"".join(sample["x"]), dtype=np.float32).reshape(len(sample), BUCKETS)
+    rows = SparseRows(list(sample["x"]))
     label = np.searchsorted(languages, sample["lang"])
     y = codes[label]
     balance = (len(label) / len(languages) / np.bincount(label))[label, None].astype(np.float32)
     speed, pace = np.zeros_like(weights), np.zeros_like(bias)
     for _ in range(steps):  # logistic regression of all bits at once, by gradient descent with momentum
-        pull = balance * y / (1 + np.exp(np.clip(y * (x @ weights + bias), -30, 30))) / len(x)
-        speed = 0.9 * speed + x.T @ pull - 1e-5 * weights
-        pace = 0.9 * pace + pull.sum(axis=0)
+        speed, pace = 0.9 * speed - 1e-5 * weights, 0.9 * pace
+        for at, x in rows:
+            pull = balance[at] * y[at] / (1 + np.exp(np.clip(y[at] * (x @ weights + bias), -30, 30))) / len(y)
+            speed += x.T @ pull
+            pace += pull.sum(axis=0)
         weights, bias = weights + 20 * speed, bias + 2 * pace
-    right = (np.sign(x @ weights + bias) == y).mean(axis=0)
+    right = sum((np.sign(x @ weights + bias) == y[at]).sum(axis=0) for at, x in rows) / len(y)
     return LanguageModel(languages, codes, weights, bias, (2 * right - 1).clip(0.05).astype(np.float32))
 
 

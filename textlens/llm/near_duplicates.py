@@ -10,13 +10,14 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from textlens.llm.components import connected_components, saved
+from textlens.llm.copies import remaining_rows
 
 BITS = 64
 
 
 def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                  shingle_words: int = 4) -> DataFrame:
-    """``(doc_id, fingerprint)``: the 64-bit SimHash of every whole text.
+    """``(doc_id, fingerprint, text_key)``: the 64-bit SimHash of every whole text, and a hash that tells texts apart.
 
     Texts are lower-cased in A-Z and cut at ASCII white space. Every shingle
     of ``shingle_words`` words, repeats included, votes with its XXH64 (seed
@@ -44,7 +45,8 @@ def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
         return texts.map(one, na_action=None).astype("int64")
 
-    return docs.select(F.col(id_col).alias("doc_id"), simhash(F.col(text_col).cast("binary")).alias("fingerprint"))
+    return docs.select(F.col(id_col).alias("doc_id"), simhash(F.col(text_col).cast("binary")).alias("fingerprint"),
+                       F.xxhash64(text_col).alias("text_key"))
 
 
 def reference_fingerprints(count: int) -> list[int]:
@@ -136,6 +138,19 @@ def _midpoint_links(prints: DataFrame, max_distance: int) -> DataFrame:
             .select(F.col("hub").alias("a"), F.col("fingerprint").alias("b")))
 
 
+def _grouped(docs: DataFrame, id_col: str, text_col: str, shingle_words: int, max_distance: int) -> DataFrame:
+    """``(doc_id, fingerprint, text_key, first)`` for each row; ``first`` is the ``(doc_id, fingerprint, text_key)``
+    of its group's row with the smallest id."""
+    prints = saved(fingerprints(docs, id_col, text_col, shingle_words))
+    own = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "fingerprint", "text_key")
+    distinct = saved(prints.groupBy("fingerprint").agg(F.min(own).alias("own")))
+    nodes = connected_components(fingerprint_links(distinct, max_distance)).withColumnRenamed("node", "fingerprint")
+    linked = nodes.join(distinct, "fingerprint")
+    groups = nodes.join(linked.groupBy("component").agg(F.min("own").alias("lowest")), "component").select("fingerprint", "lowest")
+    labels = distinct.join(groups, "fingerprint", "left").select("fingerprint", F.coalesce("lowest", "own").alias("first"))
+    return prints.join(saved(labels), "fingerprint", "left")
+
+
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                           shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
     """``(doc_id, fingerprint, component_id)``, one row per row of ``docs``.
@@ -146,28 +161,22 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     group of its text; a group without any id has a null ``component_id``.
     ``fingerprint`` is the signed 64-bit value.
     """
-    prints = saved(fingerprints(docs, id_col, text_col, shingle_words))
-    distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
-    nodes = connected_components(fingerprint_links(distinct, max_distance)).withColumnRenamed("node", "fingerprint")
-    linked = nodes.join(distinct, "fingerprint")
-    lowest = linked.groupBy("component").agg(F.min("first_id").alias("lowest_id"))
-    groups = nodes.join(lowest, "component").select("fingerprint", "lowest_id")
-    labels = distinct.join(groups, "fingerprint", "left").select(
-        "fingerprint", F.coalesce("lowest_id", "first_id").alias("component_id"))
-    return prints.join(saved(labels), "fingerprint", "left").select("doc_id", "fingerprint", "component_id")
+    return _grouped(docs, id_col, text_col, shingle_words, max_distance).select(
+        "doc_id", "fingerprint", F.col("first.doc_id").alias("component_id"))
 
 
 def one_per_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                   shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
     """``docs`` with one row of each near-duplicate group: the one with the smallest id.
 
-    Of repeated rows one stays. Rows without an id are told apart by their text.
+    Of repeated rows one stays. Different texts with the same id are different
+    rows. A row without an id stays if no row of its group has one.
     """
-    own_key = F.xxhash64(text_col).bitwiseOR(F.lit(-(1 << 63))).cast(docs.schema[id_col].dataType)
-    rows = docs.select(F.struct("*").alias("row"), F.coalesce(F.col(id_col), own_key).alias("key"), F.col(text_col).alias("text"))
-    groups = near_duplicate_groups(rows, "key", "text", shingle_words, max_distance)
-    first = groups.where(F.col("doc_id") == F.col("component_id")).select(F.col("doc_id").alias("key")).distinct()
-    return rows.select("key", "row").join(first, "key", "left_semi").dropDuplicates(["key"]).select("row.*")
+    rows = _grouped(docs, id_col, text_col, shingle_words, max_distance)
+    stays = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("fingerprint") == F.col("first.fingerprint")) \
+        & (F.col("text_key") == F.col("first.text_key"))
+    return remaining_rows(docs, rows.select(F.col("doc_id").alias("id"), F.col("text_key").alias("key"), stays.alias("stays")),
+                          F.col(id_col), F.xxhash64(text_col))
 
 
 def fingerprint_hex(fingerprint: Column) -> Column:
