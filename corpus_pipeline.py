@@ -23,8 +23,11 @@ def _with_text(docs: DataFrame, text: Column) -> DataFrame:
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents in a known language. Those without letters, and those that
-    two languages fit about equally, go."""
+    two languages fit about equally, go. Where no document has a ``lang`` to
+    learn from, none can be judged and all stay."""
     model = language_id.fit_language_model(docs)
+    if not model.languages:
+        return docs
     found = language_id.language(model, F.col("text"))
     rows = docs.select(F.struct("*").alias("row"), found.alias("found"))
     return rows.where((F.col("found.lang") != language_id.UNDETERMINED) & ~F.col("found.ambiguous")).select("row.*")
