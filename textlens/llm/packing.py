@@ -142,7 +142,7 @@ def pack(pieces: DataFrame, groups: int, length_col: str = "length", sequence_le
 
 
 def packed_documents(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text",
-                     sequence_length: int = 1024, end_id: int = 2, per_group: int = 50_000_000) -> DataFrame:
+                     sequence_length: int = 1024, end_id: int = 2, per_group: int = 16_000_000) -> DataFrame:
     """Each piece of each document with its place: ``(doc_id, piece, start, length, tokens, sequence_id, offset)``.
 
     One row per piece; repeated rows are packed as often as they occur.
