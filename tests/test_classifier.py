@@ -1,8 +1,14 @@
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from textlens.operators import linear_svm as SVM
+from textlens.operators.category_model import CategoryModel
+from textlens.operators.linear_svm import LinearModel
 from textlens.plans import classifier as C
 from textlens.plans import tuning
+from textlens.plans.common import review_terms_table
+from textlens.streaming import jobs as streaming_jobs
 
 
 def test_split_fraction_example(spark):
@@ -31,18 +37,94 @@ def test_grid_order_last_axis_fastest():
     assert [s.standardization for s in std[:2]] == [True, False]
 
 
-def test_model_width_is_k_and_reload_keeps_predictions(spark, sf0001, tmp_path):
+@pytest.fixture(scope="module")
+def searched(spark, sf0001):
+    return tuning.grid_search(spark, sf0001)
+
+
+def test_model_knows_k_terms_and_a_saved_copy_agrees(spark, sf0001):
     clf = C.train_classifier(spark, sf0001, k=10, p=2, reg_param=0.1, max_iter=5)
-    ovr = [s for s in clf.model.stages if hasattr(s, "models")][0]
-    assert all(m.numFeatures == 10 for m in ovr.models)
-    path = str(tmp_path / "model")
-    clf.model.write().overwrite().save(path)
-    from pyspark.ml import PipelineModel
-    again = PipelineModel.load(path)
-    test = clf.splits.where(F.col("split") == "test")
-    a = [r["prediction"] for r in clf.model.transform(test).orderBy("review_id").collect()]
-    b = [r["prediction"] for r in again.transform(test).orderBy("review_id").collect()]
-    assert a == b
+    assert clf.model.terms.count() == 10
+    rows = C.reloaded_model_predictions(spark, sf0001).collect()
+    assert len(rows) == C.job_rows(spark, sf0001).where("split = 'test'").count()
+    assert all(r.prediction_before == r.prediction_after for r in rows)
+
+
+def test_margins_are_those_of_the_vectors(spark):
+    linear = LinearModel(np.array([[1.0, -2.0, 0.5], [0.0, 1.0, 1.0]]), np.array([0.1, -0.1]))
+    idf = np.array([0.5, 2.0, 1.5])
+    texts = [["a", "b", "a"], ["c", "unknown", "c", "c", "b"], [], ["unknown"], ["a"] * 3 + ["c"]]
+    rows = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)] * 2, "id int, terms array<string>, category string")
+    for norm in (None, 1, 2):
+        model = CategoryModel.of(spark, "abc", idf, ["x", "y"], norm, linear)
+        got = [(r.id, r.margins) for r in model.margins(rows, ["id"]).collect()]
+        assert len(got) == 2 * len(texts)
+        for i, margins in got:
+            v = np.array([texts[i].count(t) for t in "abc"]) * idf
+            length = 1.0 if norm is None else np.linalg.norm(v, norm)
+            assert margins == pytest.approx(linear.coefficients @ (v / length if length else v) + linear.intercepts)
+        wrong = {r.id for r in model.predict(rows, ["id", "category"]).where("predicted_category <> category").select("id").collect()}
+        explained = model.explain_errors(rows, ["id", "category"]).groupBy("id").agg(
+            F.sum("pull").alias("pull"), F.first("margin_gap").alias("gap"), F.count("*").alias("n")).collect()
+        assert {r.id for r in explained} == {i for i in wrong if set(texts[i]) & set("abc")}
+        for r in explained:  # every row is there twice; intercepts differ by 0.2 in favour of x
+            assert r.gap > 0 and r.gap - r.pull / 2 == pytest.approx(-0.2)
+
+
+def test_search_covers_the_grid_and_marks_the_best(spark, sf0001, searched):
+    assert [t["trial_no"] for t in searched.trials] == list(range(24))
+    assert all(0 <= t[f] <= 1 for t in searched.trials for f in ("f1_train", "f1_val"))
+    first_best = max(searched.trials, key=lambda t: (t["f1_val"], -t["trial_no"]))
+    assert searched.best["trial"]["trial_no"] == first_best["trial_no"]
+    timings = tuning.tuning_trial_timings(spark, sf0001).collect()
+    assert len(timings) == 24 and all(r.runtime_training > 0 and r.runtime_train_pred > 0 and r.runtime_train_val > 0 for r in timings)
+    assert len({(r.runtime_train_pred, r.runtime_train_val) for r in timings}) > 4
+
+
+def test_logged_f1_is_that_of_the_saved_model(spark, sf0001, searched):
+    scores = tuning.per_class_scores_best_model(spark, sf0001).where("split = 'validation'").collect()
+    f1 = sum(r.support * r.f1 for r in scores) / sum(r.support for r in scores)
+    assert f1 == pytest.approx(searched.best["trial"]["f1_val"])
+
+
+def test_finished_search_is_read_back_and_changed_reviews_start_a_new_one(spark, sf0001, searched, tmp_path, monkeypatch):
+    monkeypatch.setattr(SVM, "fit", lambda *a: pytest.fail("trained again"))
+    again = tuning.grid_search(spark, sf0001)
+    assert again.trials == searched.trials and again.best == searched.best
+    for name in ("reviews", "stop_words"):
+        spark.read.parquet(f"{sf0001}/{name}.parquet").write.parquet(f"{tmp_path}/{name}.parquet")
+    before = C.classifier_state(spark, str(tmp_path))
+    before.publish("splits", path="x")
+    assert C.classifier_state(spark, str(tmp_path)).find("splits") == {"path": "x"}
+    spark.read.parquet(f"{sf0001}/reviews.parquet").limit(3).write.mode("append").parquet(f"{tmp_path}/reviews.parquet")
+    assert C.classifier_state(spark, str(tmp_path)).find("splits") is None
+
+
+def test_jobs_of_the_best_model(spark, sf0001, searched):
+    reviews = spark.read.parquet(f"{sf0001}/reviews.parquet")
+    scored = tuning.score_unlabelled_reviews(spark, sf0001)
+    assert scored.count() == reviews.where("category is null").count()
+    assert scored.where("predicted_category is null").count() == 0
+    (row,) = tuning.evaluate_best_model_on_test(spark, sf0001).collect()
+    assert row.n_test == C.job_rows(spark, sf0001).where("split = 'test'").count() and 0 <= row.f1_test <= 1
+    streamed = streaming_jobs.stream_score_reviews(spark, sf0001)
+    model = tuning.best_model(spark, sf0001)
+    batch = model.predict(review_terms_table(spark, sf0001), ["review_id", "category"])
+    assert sorted(map(str, streamed.select("review_id", "category", "predicted_category").collect())) == \
+        sorted(map(str, batch.drop("prediction").collect()))
+
+
+def test_folds_learn_from_their_own_rows(spark):
+    rows = [(f, c, [f"{c}{i}" for i in range(3)] + [f"only{f}"]) for f in range(3) for c in ("x", "y") for _ in range(6)]
+    train = spark.createDataFrame(rows, "fold int, category string, terms array<string>")
+    for fold in (0, 1, 2, None):
+        split = tuning.fold_rows(train, fold)
+        assert {r.fold for r in split.where("split = 'validation'").collect()} == ({fold} if fold is not None else set())
+        model = tuning.fit_chain(spark, split, [], 20, 0.1, 10)
+        known = {r.term for r in model.terms.collect()}
+        assert {f"only{f}" for f in range(3)} & known == {f"only{f}" for f in range(3) if f != fold}
+        found = model.predict(train, ["category"])
+        assert found.where("category <> predicted_category").count() == 0
 
 
 def test_featurizer_fits_on_train_only(spark, sf0001):

@@ -90,3 +90,19 @@ def collect_stop_words(stop_words: DataFrame, column: str = "word") -> list[str]
     if len(rows) > MAX_STOP_WORDS:
         raise ValueError(f"stop list has more than {MAX_STOP_WORDS} words")
     return sorted(r["word"] for r in rows)
+
+
+def with_term_counts(df: DataFrame, terms: str = "terms") -> DataFrame:
+    """Add ``term_counts``: each distinct term of the row with its number of occurrences.
+
+    Counted within the row, from the places where the sorted list changes, so
+    no token has to move between machines.
+    """
+    ordered = df.withColumn("_sorted", F.sort_array(terms))
+    word = F.col("_sorted")
+    places = F.when(F.size(word) > 0, F.sequence(F.lit(1), F.size(word))).otherwise(F.array().cast("array<int>"))
+    starts = ordered.withColumn("_starts", F.filter(places, lambda i: (i == 1) | (F.get(word, i - 1) != F.get(word, i - 2))))
+    ends = F.coalesce(F.size(word) + 1, F.lit(1))
+    counts = F.transform("_starts", lambda at, j: F.struct(
+        F.get(word, at - 1).alias("term"), (F.coalesce(F.get(F.col("_starts"), j + 1), ends) - at).alias("n")))
+    return starts.withColumn("term_counts", counts).drop("_sorted", "_starts")

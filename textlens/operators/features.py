@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
+from pyspark import SparkContext
 from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, HashingTF, Normalizer
 from pyspark.ml.linalg import DenseVector
 from pyspark.sql import Column, DataFrame, Window
@@ -76,13 +77,26 @@ def most_frequent(totals: DataFrame, size: int, count: str = "occurrences") -> D
     return candidates.orderBy(F.col(count).desc(), F.col("term").asc()).limit(size)
 
 
+def counting_model(terms: list[str], input_col: str, output_col: str) -> CountVectorizerModel:
+    """A ``CountVectorizerModel`` over ``terms``.
+
+    ``from_vocabulary`` hands terms to the JVM one at a time, which takes about
+    a minute for a full vocabulary. Joined by tabs, which every delimiter set of
+    this package removes from terms, they cross in one call.
+    """
+    if not terms or any("\t" in t for t in terms):
+        return CountVectorizerModel.from_vocabulary(terms or [""], inputCol=input_col, outputCol=output_col)
+    strings = SparkContext._active_spark_context._jvm.org.apache.commons.lang3.StringUtils
+    array = strings.splitPreserveAllTokens("\t".join(terms), "\t")
+    model = CountVectorizerModel._create_from_java_class("org.apache.spark.ml.feature.CountVectorizerModel", array)
+    return model.setInputCol(input_col).setOutputCol(output_col)
+
+
 @dataclass
 class Featurizer:
     """A fitted text-to-TF-IDF transform over a fixed vocabulary.
 
     ``terms`` and ``idf`` are the model state, bounded by the vocabulary size.
-    Handing a long term list to the JVM is slow (it crosses one element at a
-    time), so each counting model is built once and reused.
     """
 
     terms: list[str]
@@ -101,8 +115,7 @@ class Featurizer:
 
     def counts_model(self, output_col: str = "tf") -> CountVectorizerModel:
         if output_col not in self._models:
-            self._models[output_col] = CountVectorizerModel.from_vocabulary(
-                self.terms or [""], inputCol=self.input_col, outputCol=output_col)
+            self._models[output_col] = counting_model(self.terms, self.input_col, output_col)
         return self._models[output_col]
 
     def idf_model(self, input_col: str = "tf", output_col: str = "tfidf") -> ElementwiseProduct:

@@ -7,9 +7,9 @@ from data (vocabulary, IDF weights, category labels, the chi-square feature
 selection) is fitted on training rows only. The classifier is one binary
 hinge-loss linear SVM per category (one-vs-rest); the largest margin wins.
 
-Saved artefacts live in a job folder under ``spark.checkpoint.dir``:
-featurised splits as Parquet partitioned by split, the fitted featurizer,
-the trial log of the grid search, and the best model.
+What is saved (featurised splits as Parquet partitioned by split, the fitted
+featurizer, the trial log of the grid search, the best model) lies under
+``spark.checkpoint.dir`` and belongs to the input it came from.
 """
 
 from __future__ import annotations
@@ -17,28 +17,30 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass, field
 
-from pyspark import StorageLevel
+from pyspark import RDD, StorageLevel
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LinearSVC, OneVsRest
-from pyspark.ml.feature import IndexToString, Normalizer, VectorSlicer
+from pyspark.ml.classification import LinearSVC
+from pyspark.ml.feature import Normalizer, VectorSlicer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textlens.functions.stats import hash_fraction, split_name
 from textlens.operators import features as FE
+from textlens.operators import linear_svm as SVM
 from textlens.operators import selection as SE
+from textlens.operators.category_model import CategoryModel
 from textlens.operators.terms import labelled, nonempty
 from textlens.plans.common import review_terms_table, stop_words
 from textlens.plans.feature_selection import text_stages
-from textlens.session import job_folder
-from textlens.sources.tables import read_reviews
+from textlens.sources.state import JobState
+from textlens.sources.tables import read_reviews, read_stop_words
 
 SPLIT_SEED = 1
 SPLITS = ("train", "validation", "test")
 PERSIST = StorageLevel.MEMORY_AND_DISK
-# Rows per partition of a cached training set: small sets train in few
-# tasks (each solver iteration is a job), large ones use every core.
-TRAIN_ROWS_PER_PARTITION = 100_000
+# Rows per partition of a training set. Each pass of a solver is a job, so small
+# sets train in few tasks; large ones in tasks that are worth their start.
+FEW_ROWS, MANY_ROWS = 4096, 100_000
 
 # The tuning grid, in Cartesian order with the last axis varying fastest.
 GRID_TOP_FEATURES = (10, 2000)
@@ -156,36 +158,54 @@ def score_features(feats: TrainedFeatures, train_vectors: DataFrame,
     feats.ranked = [int(r["index"]) for r in ranked.collect()]
 
 
-def training_partitions(n_rows: int) -> int:
+def training_partitions(n_rows: int, cores: int) -> int:
     """Partitions of a bounded number of rows each, however many rows there are."""
-    return max(1, math.ceil(n_rows / TRAIN_ROWS_PER_PARTITION))
+    return max(1, min(cores, math.ceil(n_rows / FEW_ROWS)), math.ceil(n_rows / MANY_ROWS))
 
 
 # ---------------------------------------------------------------- featurised splits
 
-def write_splits(spark: SparkSession, tables_dir: str, as_coded: bool = False):
+def classifier_state(spark: SparkSession, tables_dir: str, as_coded: bool = False) -> JobState:
+    """Where the classifier jobs keep splits, models and logs of the present reviews and stop list."""
+    return JobState(spark, "classifier", {"reviews": read_reviews(spark, tables_dir), "stop_words": read_stop_words(spark, tables_dir)},
+                    seed=SPLIT_SEED, fitted_on="all labelled rows" if as_coded else "train")
+
+
+def write_splits(spark: SparkSession, tables_dir: str, as_coded: bool = False) -> tuple[TrainedFeatures, JobState, str]:
     """Featurise the classifier rows and store them partitioned by split.
 
     The featurizer is fitted on training rows (or, with ``as_coded``, on all
     labelled rows before empty rows are dropped, as the original job did).
-    Returns the trained features and the stored splits' location.
+    Returns the trained features, the job's state and the stored splits'
+    location. Splits stored for the same input are used again.
     """
+    state = classifier_state(spark, tables_dir, as_coded)
     words = stop_words(spark, tables_dir)
+    stored = state.find("splits")
+    if stored:
+        vocab = spark.read.parquet(stored["vocabulary"]).persist(PERSIST)
+        feats = TrainedFeatures(FE.Featurizer.from_vocabulary(vocab), vocab, stored["labels"], words, ranked=stored["ranked"])
+        return feats, state, stored["path"]
     terms = (labelled(review_terms_table(spark, tables_dir))
              .select("review_id", "category", "terms").persist(PERSIST))
     rows = with_split(nonempty(terms))
     fit_rows = terms if as_coded else rows.where(F.col("split") == "train")
     feats = fit_features(spark, fit_rows, words)
     vectors = featurize(spark, rows, feats)
-    folder = job_folder(spark, "classifier-as-coded" if as_coded else "classifier", tables_dir)
-    path = folder + "/splits"
+    path, vocabulary = state.new_path("splits"), state.new_path("vocabulary")
+    feats.vocab.write.parquet(vocabulary)
     (vectors.select("review_id", "category", "label",
                     F.col("tfidf").alias("features"),
                     F.size(F.unwrap_udt("tf")["indices"]).alias("n_features"), "split")
-     .write.mode("overwrite").partitionBy("split").parquet(path))
-    PipelineModel(feats.text_model()).write().overwrite().save(folder + "/featurizer")
+     .write.partitionBy("split").parquet(path))
+    featurizer = state.new_path("featurizer")
+    PipelineModel(feats.text_model()).write().save(featurizer)
     terms.unpersist()
-    return feats, folder, path
+    if not as_coded:
+        train = read_splits(spark, path).where(F.col("split") == "train").withColumnRenamed("features", "tfidf")
+        score_features(feats, train)
+    state.publish("splits", path=path, vocabulary=vocabulary, featurizer=featurizer, labels=feats.labels, ranked=feats.ranked)
+    return feats, state, path
 
 
 def read_splits(spark: SparkSession, path: str) -> DataFrame:
@@ -201,8 +221,8 @@ def write_featurized_splits(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- models
 
-def model_stages(feats: TrainedFeatures, k: int | None, p: int | None) -> list:
-    """Selection and normalisation stages from ``features`` to ``normalized``."""
+def model_stages(feats: TrainedFeatures, k: int | None, p: int | None) -> tuple[list, str]:
+    """Selection and normalisation stages from ``features`` on, and the name of their output."""
     stages = []
     col = "features"
     if k is not None:
@@ -219,88 +239,83 @@ def svm(reg_param: float, max_iter: int, standardization: bool = True) -> Linear
                      fitIntercept=True)
 
 
-def fit_one_vs_rest(spark: SparkSession, train: DataFrame, features_col: str, reg_param: float,
-                    max_iter: int, standardization: bool = True, n_classes: int = 1):
-    """One binary SVM per training category, fitted in parallel."""
-    ovr = OneVsRest(classifier=svm(reg_param, max_iter, standardization),
-                    featuresCol=features_col, labelCol="label",
-                    parallelism=max(1, min(n_classes, spark.sparkContext.defaultParallelism)))
-    return ovr.fit(train)
+@dataclass
+class PreparedRows:
+    """Selected, normalised vectors of the splits, ready for many models."""
 
+    feats: TrainedFeatures
+    k: int | None
+    p: int | None
+    chunks: dict[str, RDD]
 
-def prepared_train(spark: SparkSession, splits: DataFrame, feats: TrainedFeatures,
-                   k: int | None, p: int | None, n_train: int):
-    stages, col = model_stages(feats, k, p)
-    train = splits.where((F.col("split") == "train") & F.col("label").isNotNull())
-    prepared = PipelineModel(stages).transform(train) if stages else train
-    prepared = (prepared.select("label", col)
-                .repartition(training_partitions(n_train)).persist(PERSIST))
-    return stages, col, prepared
+    def fit(self, settings: list[tuple[float, bool]], limits: list[int]) -> tuple[dict, dict]:
+        """One SVM per category for each setting and iteration limit; see :func:`linear_svm.fit`."""
+        return SVM.fit(self.chunks["train"], len(self.feats.selected(self.k)) or 1, len(self.feats.labels), settings, limits)
 
+    def model(self, spark: SparkSession, linear: SVM.LinearModel) -> CategoryModel:
+        own = self.feats.featurizer
+        chosen = self.feats.selected(self.k) or [0]
+        return CategoryModel.of(spark, [(own.terms or [""])[i] for i in chosen], [(own.idf or [0.0])[i] for i in chosen],
+                                self.feats.labels, self.p, linear)
 
-def full_model(feats: TrainedFeatures, stages: list, ovr_model, features_col: str) -> PipelineModel:
-    """Raw text in, ``predicted_category`` out: the model that is saved."""
-    to_name = IndexToString(inputCol="prediction", outputCol="predicted_category",
-                            labels=feats.labels)
-    text = feats.text_model()
-    renamed = [s for s in text]
-    renamed[-1] = feats.featurizer.idf_model(output_col="features")
-    ovr_model.setFeaturesCol(features_col)
-    return PipelineModel(renamed + stages + [ovr_model, to_name])
+    def release(self) -> None:
+        for part in self.chunks.values():
+            part.unpersist()
 
 
-def split_model(feats: TrainedFeatures, stages: list, ovr_model, features_col: str) -> PipelineModel:
-    """Stored feature vectors in, ``predicted_category`` out."""
-    to_name = IndexToString(inputCol="prediction", outputCol="predicted_category",
-                            labels=feats.labels)
-    ovr_model.setFeaturesCol(features_col)
-    return PipelineModel(stages + [ovr_model, to_name])
+def prepared_rows(splits: DataFrame, feats: TrainedFeatures, k: int | None, p: int | None,
+                  names: tuple[str, ...] = ("train",)) -> PreparedRows:
+    """The named splits as cached chunks of vectors with ``k`` features and unit ``p`` norm."""
+    stages, col = model_stages(feats, k, p)
+    vectors = PipelineModel(stages).transform(splits) if stages else splits
+    chunks = {}
+    for name in names:
+        rows = vectors.where(F.col("split") == name)
+        rows = rows.where(F.col("label").isNotNull()) if name == "train" else rows
+        tasks = training_partitions(splits.where(F.col("split") == name).count(), splits.sparkSession.sparkContext.defaultParallelism)
+        chunks[name] = SVM.chunks(rows, col, "label", tasks)
+    return PreparedRows(feats, k, p, chunks)
 
 
 @dataclass
 class Classifier:
     feats: TrainedFeatures
-    splits: DataFrame
-    model: PipelineModel
-    folder: str
+    model: CategoryModel
+    state: JobState
 
 
 def train_classifier(spark: SparkSession, tables_dir: str, k: int | None = DEFAULT_K,
                      p: int | None = 2, reg_param: float = DEFAULT_REG,
                      max_iter: int = DEFAULT_ITER) -> Classifier:
-    """Featurise on train, select k terms by p-value, normalise, fit OVR SVMs."""
-    feats, folder, path = write_splits(spark, tables_dir)
-    splits = read_splits(spark, path).persist(PERSIST)
-    train_vectors = splits.where(F.col("split") == "train").withColumnRenamed("features", "tfidf")
-    if k is not None:
-        score_features(feats, train_vectors)
-    n_train = splits.where(F.col("split") == "train").count()
-    stages, col, prepared = prepared_train(spark, splits, feats, k, p, n_train)
-    ovr_model = fit_one_vs_rest(spark, prepared, col, reg_param, max_iter, n_classes=len(feats.labels))
-    prepared.unpersist()
-    return Classifier(feats, splits, split_model(feats, stages, ovr_model, col), folder)
+    """Featurise on train, select k terms by p-value, normalise, fit one SVM per category."""
+    feats, state, path = write_splits(spark, tables_dir)
+    prepared = prepared_rows(read_splits(spark, path), feats, k, p)
+    models, _ = prepared.fit([(reg_param, True)], [max_iter])
+    prepared.release()
+    return Classifier(feats, prepared.model(spark, models[reg_param, True, max_iter]), state)
 
 
 def multiclass_category_svm(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predicted category of every validation and test review."""
     clf = train_classifier(spark, tables_dir)
-    held_out = clf.splits.where(F.col("split").isin("validation", "test"))
-    return clf.model.transform(held_out).select(
+    held_out = job_rows(spark, tables_dir).where(F.col("split").isin("validation", "test"))
+    found = clf.model.predict(held_out, ["review_id", "split", "category"])
+    return found.join(F.broadcast(clf.feats.label_table(spark)), "category", "left").select(
         "review_id", "split", "category", "label", "prediction", "predicted_category")
 
 
 def binary_category_svm(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One SVM separating the most frequent category from all others."""
-    feats, folder, path = write_splits(spark, tables_dir)
-    splits = read_splits(spark, path).persist(PERSIST)
-    score_features(feats, splits.where(F.col("split") == "train").withColumnRenamed("features", "tfidf"))
+    feats, _, path = write_splits(spark, tables_dir)
+    splits = read_splits(spark, path)
     stages, col = model_stages(feats, DEFAULT_K, 2)
     data = PipelineModel(stages).transform(splits).withColumn(
         "target", F.when(F.col("label") == 0.0, 1.0).otherwise(0.0))
     n_train = splits.where(F.col("split") == "train").count()
     train = (data.where(F.col("split") == "train").select("target", col)
-             .repartition(training_partitions(n_train)).persist(PERSIST))
+             .repartition(training_partitions(n_train, spark.sparkContext.defaultParallelism)).persist(PERSIST))
     model = svm(DEFAULT_REG, DEFAULT_ITER).setFeaturesCol(col).setLabelCol("target").fit(train)
+    train.unpersist()
     scored = model.transform(data.where(F.col("split").isin("validation", "test")))
     return scored.select("review_id", "split", "target",
                          F.unwrap_udt("rawPrediction")["values"][1].alias("margin"),
@@ -308,37 +323,22 @@ def binary_category_svm(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def category_term_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each category's SVM weight on every selected term, and its intercept.
-
-    The coefficients are model state: one value per selected term and
-    category, bounded by k times the number of categories.
-    """
-    clf = train_classifier(spark, tables_dir)
-    ovr_model = [s for s in clf.model.stages if hasattr(s, "models")][0]
-    selected = clf.feats.selected(DEFAULT_K)
-    rows = []
-    for label, m in enumerate(ovr_model.models):
-        coef = m.coefficients.toArray().tolist()
-        rows.extend((clf.feats.labels[label], selected[i], float(w), float(m.intercept))
-                    for i, w in enumerate(coef))
-    weights = spark.createDataFrame(rows, "category string, term_index int, weight double, intercept double")
-    return (weights.join(clf.feats.vocab.select("term_index", "term"), "term_index")
-            .select("category", "term", "weight", "intercept"))
+    """Each category's SVM weight on every selected term, and its intercept."""
+    model = train_classifier(spark, tables_dir).model
+    categories = spark.createDataFrame(list(enumerate(zip(model.categories, model.intercepts))),
+                                       "label int, c struct<category:string,intercept:double>").select("label", "c.*")
+    weights = model.terms.select("term", F.posexplode("coefficients").alias("label", "weight"))
+    return weights.join(F.broadcast(categories), "label").select("category", "term", "weight", "intercept")
 
 
 def reloaded_model_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predictions on test rows from the fitted model and from a saved copy
     loaded back in a new session; the two must agree on every row."""
     clf = train_classifier(spark, tables_dir)
-    path = clf.folder + "/round-trip-model"
-    clf.model.write().overwrite().save(path)
-    other = spark.newSession()
-    reloaded = PipelineModel.load(path)
-    test = other.read.parquet(clf.folder + "/splits").where(F.col("split") == "test")
-    before = (clf.model.transform(test)
-              .withColumnRenamed("prediction", "prediction_before")
-              .drop("rawPrediction", "predicted_category", "selected", "normalized"))
-    after = reloaded.transform(before)
+    reloaded = CategoryModel.load(spark.newSession(), clf.model.save(clf.state.new_path("round-trip-model")))
+    test = job_rows(spark, tables_dir).where(F.col("split") == "test")
+    before = clf.model.predict(test, ["review_id", "terms"]).withColumnRenamed("prediction", "prediction_before")
+    after = reloaded.predict(before, ["review_id", "prediction_before"])
     return after.select("review_id", "prediction_before", F.col("prediction").alias("prediction_after"))
 
 

@@ -9,7 +9,6 @@ the batch job over the whole table.
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +16,7 @@ from textlens.operators import association as assoc
 from textlens.operators.terms import with_terms
 from textlens.plans.common import stop_words
 from textlens.plans.term_ranking import TOP_TERMS
+from textlens.plans.tuning import best_model
 from textlens.session import job_folder
 from textlens.sources import review_lines as RL
 from textlens.streaming.sources import stream_table
@@ -134,15 +134,13 @@ def stream_score_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     the prediction table, so a batch that runs again after a failure does
     not add rows twice.
     """
-    from textlens.plans.tuning import best_model_path
-    model = PipelineModel.load(best_model_path(spark, tables_dir))
+    model, words = best_model(spark, tables_dir), stop_words(spark, tables_dir)
     folder = job_folder(spark, "stream-scoring", tables_dir)
     table = f"{folder}/predictions"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select("review_id", "review_text", "ingested_at", "category")
-        scored = model.transform(rows).select("review_id", "ingested_at", "category",
-                                              "predicted_category")
+        rows = with_terms(batch.select("review_id", "review_text", "ingested_at", "category"), words)
+        scored = model.predict(rows, ["review_id", "ingested_at", "category"]).drop("prediction")
         scored.write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
 
     reviews = stream_table(spark, tables_dir, "reviews", MAX_FILES_PER_TRIGGER)
