@@ -21,10 +21,17 @@ def _with_text(docs: DataFrame, text: Column) -> DataFrame:
     return docs.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else docs
 
 
+def _small_batches(spark: SparkSession) -> None:
+    """Hand documents to Python some hundred at a time. Texts are long, and the
+    default of 10,000 rows fills each worker with as many of them."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 500)
+
+
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents in a known language. Those without letters, and those that
     two languages fit about equally, go. Where no document has a ``lang`` to
     learn from, none can be judged and all stay."""
+    _small_batches(spark)
     model = language_id.fit_language_model(docs)
     if not model.languages:
         return docs
@@ -40,17 +47,20 @@ def cut_boilerplate(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each group of near copies."""
+    _small_batches(spark)
     return near_duplicates.one_per_group(docs)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents with personal data replaced by its kind."""
+    _small_batches(spark)
     return _with_text(docs, personal_data.redacted(F.col("text")))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Every document's tokens and their place in training sequences, which
     :func:`textlens.llm.packing.sequences` joins."""
+    _small_batches(spark)
     return packing.packed_documents(docs, packing.default_tokenizer_file())
 
 
