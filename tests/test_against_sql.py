@@ -44,6 +44,8 @@ CASES = [
     (classifier.split_assignment, classifier_sql.SPLIT_ASSIGNMENT_SQL),
     (classifier.split_sizes, classifier_sql.SPLIT_SIZES_SQL),
     (classifier.split_category_sizes, classifier_sql.SPLIT_CATEGORY_SIZES_SQL),
+    (classifier.duplicate_review_texts, classifier_sql.DUPLICATE_REVIEW_TEXTS_SQL),
+    (feature_selection.vocabulary_coverage, feature_selection_sql.VOCABULARY_COVERAGE_SQL),
     (classifier.split_leakage, classifier_sql.SPLIT_LEAKAGE_SQL),
 ]
 

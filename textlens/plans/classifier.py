@@ -362,3 +362,16 @@ def split_leakage(spark: SparkSession, tables_dir: str) -> DataFrame:
     in_splits = sum((F.col(f"n_{s}") > 0).cast("int") for s in SPLITS)
     return counts.where(in_splits > 1).select(
         "terms_sha256", "n_rows", *[f"n_{s}" for s in SPLITS], "n_categories", "example_review_id")
+
+
+def duplicate_review_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Texts of classifier rows that fall into more than one split, apart from case and white space.
+
+    Rows are counted per text and review before the shuffle, so a text that
+    very many reviews share doesn't burden one task with its rows.
+    """
+    text = F.trim(F.regexp_replace(F.lower("review_text"), "[ \\t\\n\\x0B\\f\\r]+", " "))
+    counts = job_rows(spark, tables_dir).groupBy(text.alias("text")).agg(
+        F.count_distinct("review_id").alias("n_reviews"),
+        *[F.count(F.when(F.col("split") == s, F.lit(1))).alias(f"n_{s}") for s in SPLITS])
+    return counts.where(sum((F.col(f"n_{s}") > 0).cast("int") for s in SPLITS) > 1)

@@ -35,3 +35,11 @@ g AS (SELECT sha256(array_to_string(terms, chr(1))) AS terms_sha256, count(*) AS
       FROM rows GROUP BY 1)
 SELECT * FROM g
 WHERE (n_train > 0)::INTEGER + (n_validation > 0)::INTEGER + (n_test > 0)::INTEGER > 1"""
+
+DUPLICATE_REVIEW_TEXTS_SQL = f"""WITH {_terms_cte(WORD_PATTERN)},
+g AS (SELECT trim(regexp_replace(lower(review_text), '[ \\t\\n\\x0B\\f\\r]+', ' ', 'g'), ' ') AS text,
+             review_id, {_SPLIT} AS split
+      FROM doc_terms WHERE category IS NOT NULL AND len(terms) > 0)
+SELECT text, count(DISTINCT review_id) AS n_reviews, count(*) FILTER (WHERE split = 'train') AS n_train,
+       count(*) FILTER (WHERE split = 'validation') AS n_validation, count(*) FILTER (WHERE split = 'test') AS n_test
+FROM g GROUP BY text HAVING count(DISTINCT split) > 1"""

@@ -22,10 +22,11 @@ from pyspark.sql import functions as F
 from textlens.functions.text import WORD_DELIMITERS, delimiter_pattern
 from textlens.operators import features as FE
 from textlens.operators import selection as SE
-from textlens.operators.terms import labelled
+from textlens.operators.terms import labelled, term_totals, with_terms
 from textlens.plans.common import review_terms_table, stop_words
-from textlens.session import broadcast_if_small, job_folder
+from textlens.session import broadcast_if_small, job_folder, spread
 from textlens.sources.files import write_ordered_lines
+from textlens.sources.tables import read_table
 
 SELECTED_FEATURES = 2000
 OVERLAP_KS = (10, 2000)
@@ -148,6 +149,23 @@ def normalized_tfidf(spark: SparkSession, tables_dir: str) -> DataFrame:
     return FE.normalized_tfidf(space.rows, space.vocab, space.featurizer)
 
 
+def vocabulary_coverage(spark: SparkSession, tables_dir: str, size: int = FE.DEFAULT_VOCABULARY_SIZE) -> DataFrame:
+    """Share of each review's terms that a vocabulary of ``size`` terms covers, market reviews included.
+
+    The vocabulary is fitted on the labelled rows of both tables. Terms are
+    looked up within each row, so no token moves.
+    """
+    columns = ["review_id", "review_text", "category"]
+    both = read_table(spark, tables_dir, "reviews").select(columns).unionByName(read_table(spark, tables_dir, "market_reviews").select(columns))
+    rows = with_terms(spread(both), stop_words(spark, tables_dir)).select("review_id", "category", "terms", "n_terms")
+    totals = term_totals(labelled(rows))
+    known = [r["term"] for r in FE.most_frequent(totals, size).select("term").collect()]
+    counted = FE.counting_model(known, "terms", "tf").transform(rows)
+    covered = F.aggregate(F.unwrap_udt("tf")["values"], F.lit(0.0), lambda n, x: n + x).cast("long")
+    return (counted.select("review_id", F.col("n_terms").cast("long").alias("n_terms"), covered.alias("n_covered"))
+            .withColumn("coverage", F.try_divide(F.col("n_covered").cast("double"), F.col("n_terms"))))
+
+
 # ---------------------------------------------------------------- selection
 
 def feature_chi_square_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

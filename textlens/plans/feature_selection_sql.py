@@ -76,3 +76,15 @@ scored AS (SELECT v.term, v.term_index,
            FROM vocab v LEFT JOIN stat s USING (term))
 SELECT term, statistic, dof FROM scored
 ORDER BY format('{:.11e}', statistic)::DOUBLE DESC, term_index LIMIT 2000"""
+
+VOCABULARY_COVERAGE_SQL = f"""WITH both_tables AS (
+    SELECT review_id, review_text, category FROM reviews
+    UNION ALL SELECT review_id, review_text, category FROM market_reviews),
+{_terms_cte(WORD_PATTERN, "both_tables")},
+vocab AS (SELECT term FROM (SELECT unnest(terms) AS term FROM doc_terms WHERE category IS NOT NULL)
+          GROUP BY term ORDER BY count(*) DESC, term LIMIT 262144),
+numbered AS (SELECT row_number() OVER () AS n, review_id, terms FROM doc_terms),
+covered AS (SELECT n, count(*) AS n_covered FROM (SELECT n, unnest(terms) AS term FROM numbered) SEMI JOIN vocab USING (term) GROUP BY n)
+SELECT review_id, len(terms)::BIGINT AS n_terms, coalesce(n_covered, 0)::BIGINT AS n_covered,
+       coalesce(n_covered, 0)::DOUBLE / nullif(len(terms), 0) AS coverage
+FROM numbered LEFT JOIN covered USING (n)"""

@@ -12,16 +12,16 @@ WORD_PATTERN = delimiter_pattern(WORD_DELIMITERS)
 LINE_BREAK_PATTERN = delimiter_pattern(LINE_BREAK_DELIMITERS)
 
 
-def _terms_cte(pattern: str) -> str:
+def _terms_cte(pattern: str, source: str = "reviews") -> str:
     return f"""
 stop_list AS (SELECT coalesce(list(DISTINCT word), []) AS words FROM stop_words),
 docs AS (
-    SELECT r.review_id, r.category,
+    SELECT r.review_id, r.category, r.review_text,
            list_filter(regexp_split_to_array(lower(coalesce(r.review_text, '')), '{pattern}'),
                        lambda t: t <> '') AS tokens
-    FROM reviews r),
+    FROM {source} r),
 doc_terms AS (
-    SELECT d.review_id, d.category, d.tokens,
+    SELECT d.review_id, d.category, d.review_text, d.tokens,
            list_filter(d.tokens, lambda t: NOT list_contains(s.words, t)) AS terms
     FROM docs d, stop_list s)"""
 

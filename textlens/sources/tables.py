@@ -54,7 +54,14 @@ CORPUS_SCHEMA = T.StructType([
     T.StructField("category", T.StringType()),
 ])
 
+MARKET_REVIEWS_SCHEMA = T.StructType([
+    T.StructField("review_id", T.LongType()),
+    T.StructField("review_text", T.StringType()),
+    T.StructField("category", T.StringType()),
+])
+
 SCHEMAS = {
+    "market_reviews": MARKET_REVIEWS_SCHEMA,
     "reviews": REVIEWS_SCHEMA,
     "review_lines": REVIEW_LINES_SCHEMA,
     "stop_words": STOP_WORDS_SCHEMA,
