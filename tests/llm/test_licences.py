@@ -1,3 +1,6 @@
+import math
+import re
+
 from textlens.llm import licences
 
 APACHE = "Licensed under the Apache License, Version 2.0."
@@ -55,3 +58,54 @@ def test_notices_with_other_text_around_them(spark):
     files = spark.createDataFrame([(f"{i}/x", t) for i, t in enumerate(expected)], "path string, text string")
     got = {int(r.path.split("/")[0]): r.licence for r in licences.file_licences(files).collect()}
     assert {t: got[i] for i, t in enumerate(expected)} == expected
+
+
+def test_near_relatives_are_told_apart(spark):
+    gnu = ("This {} is free software; you can redistribute it and/or modify it under the terms of the GNU {}General Public License as "
+           "published by the Free Software Foundation; either version {} of the License, or (at your option) any later version.")
+    bsd = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following "
+           "conditions are met:\n\n1. Redistributions of source code must retain the above copyright notice.\n\n"
+           "2. Redistributions in binary form must reproduce the above copyright notice.")
+    expected = {
+        gnu.format("library", "Lesser ", "2.1"): "LGPL-2.1",
+        gnu.format("library", "Lesser ", "3"): "LGPL-3.0",
+        gnu.format("program", "Affero ", "3"): "AGPL-3.0",
+        gnu.format("program", "", "2"): "GPL-2.0",
+        gnu.format("program", "", "3"): "GPL-3.0",
+        "BSD 2-Clause License": "BSD-2-Clause",
+        "BSD 3-Clause License": "BSD-3-Clause",
+        "BSD 4-Clause License": None,
+        bsd: "BSD-2-Clause",
+        bsd + "\n\n3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
+              "products derived from this software without specific prior written permission.": "BSD-3-Clause",
+        "Licensed under CC BY-SA 4.0": "CC-BY-SA-4.0",
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.": "CC-BY-SA-4.0",
+        "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License.": None,
+        "This work is licensed under a Creative Commons Attribution 3.0 International License.": None,
+        "This work is licensed under the GNU General Public License.": None,
+    }
+    files = spark.createDataFrame([(f"{i}/x", t, "own", 7) for i, t in enumerate(expected)], "path string, text string, licence string, cosine int")
+    found = licences.file_licences(files)
+    assert found.columns == ["path", "licence", "licence_from", "cosine"]
+    got = {int(r.path.split("/")[0]): r.licence for r in found.collect()}
+    assert {t: got[i] for i, t in enumerate(expected)} == expected
+
+
+def _cosine(notice: str, template: str, idf: dict, other: float) -> float:
+    def vector(text):
+        words = re.findall(r"[^\W_]+", re.sub(r"\bv(?=[0-9])", "version ", text.lower()))
+        return {w: words.count(w) * idf.get(w, other) for w in words}
+    a, b = vector(notice), vector(template)
+    return sum(x * b.get(w, 0) for w, x in a.items()) / math.sqrt(sum(x * x for x in a.values()) * sum(x * x for x in b.values()))
+
+
+def test_cosines_equal_brute_force(spark):
+    texts = [t for all_ in licences.TEMPLATES.values() for t in all_]
+    held = [set(re.findall(r"[^\W_]+", t.lower())) for t in texts]
+    idf = {w: 1 + math.log((1 + len(texts)) / (1 + sum(w in h for h in held))) for w in set().union(*held)}
+    notices = [" ".join(t.split()[i:]) + " and more" for t in texts for i in (0, 1, 3)]
+    found = licences.notice_licences(spark.createDataFrame([(n,) for n in set(notices)], "notice string"), 0.5).collect()
+    assert len(found) > 40
+    for r in found:
+        best = max(_cosine(r.notice, t, idf, 1 + math.log(1 + len(texts))) for t in licences.TEMPLATES[r.licence])
+        assert abs(r.cosine - best) < 1e-6

@@ -13,13 +13,25 @@ from textlens.llm.components import saved
 
 # Notices as they stand in file headers and licence files, by SPDX identifier.
 TEMPLATES = {
+    "AGPL-3.0": [
+        "This work is licensed under the GNU Affero General Public License, version 3.",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public "
+        "License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+    ],
     "Apache-2.0": [
         "Licensed under the Apache License, Version 2.0.",
         "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance "
         "with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
     ],
+    "BSD-2-Clause": [
+        "Released under the BSD 2-Clause License.",
+        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+        "following conditions are met:",
+    ],
     "BSD-3-Clause": [
         "Released under the BSD 3-Clause License.",
+        "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products "
+        "derived from this software without specific prior written permission.",
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
         "following conditions are met: neither the name of the copyright holder nor the names of its contributors may be used "
         "to endorse or promote products derived from this software without specific prior written permission.",
@@ -29,6 +41,10 @@ TEMPLATES = {
         "Licensed under CC BY-NC 4.0.",
         "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
     ],
+    "CC-BY-SA-4.0": [
+        "Licensed under CC BY-SA 4.0.",
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
+    ],
     "CC0-1.0": ["To the extent possible under law, the author has waived all copyright and related rights to this work. CC0 1.0 public domain."],
     "GPL-2.0": [
         "This work is licensed under the GNU General Public License, version 2.",
@@ -42,6 +58,16 @@ TEMPLATES = {
     ],
     "ISC": ["Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, "
             "provided that the above copyright notice and this permission notice appear in all copies."],
+    "LGPL-2.1": [
+        "This work is licensed under the GNU Lesser General Public License, version 2.1.",
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public "
+        "License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version.",
+    ],
+    "LGPL-3.0": [
+        "This work is licensed under the GNU Lesser General Public License, version 3.",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public "
+        "License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+    ],
     "MIT": [
         "Released under the MIT License.",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation "
@@ -51,6 +77,17 @@ TEMPLATES = {
     "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not "
                 "distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/."],
 }
+# Near relatives share most words. A notice has the words in the last place exactly if its licence's name has the part before them.
+_TOLD_APART_BY = [
+    ("GPL", "LGPL", r"(?i)\blesser\b|\blibrary general\b|\blgpl"),
+    ("GPL", "AGPL", r"(?i)\baffero\b|\bagpl"),
+    ("CC-BY", "-NC", r"(?i)non-?commercial|\bby-nc"),
+    ("CC-BY", "-SA", r"(?i)share-?alike|-sa\b"),
+    ("CC-BY", "-ND", r"(?i)no-?deriv|-nd\b"),
+    ("BSD", "BSD-3", r"(?i)\bneither\b.{1,20}\bname|\b3-clause"),
+]
+# versions and numbers of clauses, but not years
+_NUMBER = r"(?<![0-9.])([0-9](?:\.[1-9])?)(?![0-9])"
 # every notice names itself by one of these
 _CUE = r"(?i)licen[cs]|copyright|permission|permitted|public domain|SPDX"
 # "under the X License, version N" or ", X License": a licence's name without the names and years around it
@@ -76,6 +113,19 @@ def _notices(text: Column) -> Column:
     return F.when(text.rlike(_CUE), F.filter(parts, lambda p: p.rlike(_CUE))).otherwise(F.array().cast("array<string>"))
 
 
+def _agrees(notice: Column, licence: Column) -> Column:
+    """Whether nothing in ``notice`` contradicts ``licence``: neither the words that tell relatives apart nor its number.
+
+    The GPL and its relatives need a number, as texts without one name no version.
+    """
+    number = F.regexp_extract(licence, _NUMBER, 1)
+    numbers = F.regexp_extract_all(notice, F.lit(_NUMBER), F.lit(1))
+    same = (number == "") | F.array_contains(numbers, number) | ((F.size(numbers) == 0) & ~licence.contains("GPL"))
+    for family, part, words in _TOLD_APART_BY:
+        same &= ~licence.contains(family) | (licence.contains(part) == notice.rlike(words))
+    return same
+
+
 def _template_terms() -> tuple[list[tuple], float]:
     """Rows ``(term, idf, licence, template, weight)`` with unit template vectors, and the idf of a term in no template."""
     texts = [(name, i, Counter(re.findall(r"[^\W_]+", text.lower()))) for name, all_ in TEMPLATES.items() for i, text in enumerate(all_)]
@@ -91,6 +141,8 @@ def _template_terms() -> tuple[list[tuple], float]:
 def notice_licences(notices: DataFrame, min_cosine: float = 0.6) -> DataFrame:
     """``(notice, licence, cosine)``: the closest template of each distinct ``notice``, if it is close enough.
 
+    Templates that a notice contradicts don't count, so a relative without a
+    template has no licence. Of equally close licences, the last name counts.
     A notice with an SPDX tag has the licence that the tag names, with or without a template, at cosine 1.
     Inverse document frequencies come from the templates, so a file's result
     doesn't depend on the other files.
@@ -110,9 +162,10 @@ def notice_licences(notices: DataFrame, min_cosine: float = 0.6) -> DataFrame:
     products = (weighted.join(F.broadcast(templates.drop("idf")), "term").groupBy("id", "licence", "template")
                 .agg(F.sum(F.col("own") * F.col("weight")).alias("product")))
     cosine = F.round(F.col("product") / F.col("norm"), 9)
-    best = F.max(F.struct(cosine.alias("cosine"), F.col("licence")))
-    found = products.join(norms, "id").groupBy("id").agg(best.alias("best")).where(F.col("best.cosine") >= min_cosine)
-    return texts.join(found, "id").select("notice", "best.licence", "best.cosine").union(tagged)
+    best = F.max(F.struct("cosine", "licence"))
+    close = products.join(norms, "id").where(cosine >= min_cosine).select("id", "licence", cosine.alias("cosine"))
+    found = texts.join(close, "id").where(_agrees(F.col("notice"), F.col("licence"))).groupBy("notice").agg(best.alias("best"))
+    return found.select("notice", "best.licence", "best.cosine").union(tagged)
 
 
 def file_licences(files: DataFrame, path_col: str = "path", text_col: str = "text", min_cosine: float = 0.6) -> DataFrame:
@@ -122,24 +175,29 @@ def file_licences(files: DataFrame, path_col: str = "path", text_col: str = "tex
     inherits from the nearest folder above it that holds a licence file
     (``folder``); of several in one folder the closest match counts. Files
     with neither, and those without a path or text and a notice, have nulls.
-    Repeated rows stay repeated.
+    Repeated rows stay repeated. Input columns named like the three new ones
+    are replaced. A text with the first conditions of the BSD licences and the
+    third has the 3-clause one.
     """
+    new = ("licence", "licence_from", "cosine")
     notices = _notices(F.col(text_col))
-    rows = files.select(F.struct(*[c for c in files.columns if c != text_col]).alias("row"), F.col(path_col).alias("path"),
+    rows = files.select(F.struct(F.lit(0).alias("_"), *[c for c in files.columns if c not in (text_col, *new)]).alias("row"), F.col(path_col).alias("path"),
                         F.when(F.size(notices) > 0, notices).alias("notices")).withColumn("key", F.md5(F.to_json("notices")))
     rows = saved(rows.select("row", F.regexp_replace("path", "[^/]*$", "").alias("folder"), F.regexp_extract("path", "[^/]*$", 0).alias("name"),
                              "key", "notices"))
     lists = rows.where("key is not null").select("key", F.explode("notices").alias("notice")).distinct()
     licences = notice_licences(lists.select("notice").distinct(), min_cosine)
-    own = saved(lists.join(licences, "notice").groupBy("key")
-                .agg(F.max(F.struct("cosine", "licence")).alias("own")))
+    best = F.struct("cosine", "licence")
+    own = saved(lists.join(licences, "notice").groupBy("key").agg(
+        F.when(F.bool_or(F.col("licence") == "BSD-3-Clause"), F.max(F.when(F.col("licence") != "BSD-2-Clause", best)))
+        .otherwise(F.max(best)).alias("own")))
     found = rows.drop("notices").join(own, "key", "left")
     folders = saved(found.where(F.col("own").isNotNull() & F.col("name").rlike(_LICENCE_FILE)).groupBy("folder")
                     .agg(F.max("own").alias("licence")))
     return _inherit(found, folders).select("row.*", *[c.alias(n) for n, c in {
         "licence": F.coalesce("own.licence", "above.licence"),
         "licence_from": F.when(F.col("own").isNotNull(), "notice").when(F.col("above").isNotNull(), "folder"),
-        "cosine": F.coalesce("own.cosine", "above.cosine")}.items()])
+        "cosine": F.coalesce("own.cosine", "above.cosine")}.items()]).drop("_")
 
 
 def _inherit(found: DataFrame, folders: DataFrame) -> DataFrame:
