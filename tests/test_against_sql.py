@@ -4,7 +4,7 @@ import pytest
 
 from textlens.plans import classifier, classifier_sql, evaluation, evaluation_sql, term_ranking, term_ranking_sql
 from textlens.plans import feature_selection, feature_selection_sql
-from textlens.plans import trial_analysis, trial_analysis_sql
+from textlens.plans import naive_bayes, trends, trends_sql, trial_analysis, trial_analysis_sql
 
 from sql_check import assert_same_rows
 
@@ -47,6 +47,8 @@ CASES = [
     (classifier.duplicate_review_texts, classifier_sql.DUPLICATE_REVIEW_TEXTS_SQL),
     (feature_selection.vocabulary_coverage, feature_selection_sql.VOCABULARY_COVERAGE_SQL),
     (classifier.split_leakage, classifier_sql.SPLIT_LEAKAGE_SQL),
+    (naive_bayes.naive_bayes_baseline, classifier_sql.NAIVE_BAYES_BASELINE_SQL),
+    (trends.emerging_category_terms, trends_sql.EMERGING_CATEGORY_TERMS_SQL),
 ]
 
 

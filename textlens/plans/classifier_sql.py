@@ -43,3 +43,21 @@ g AS (SELECT trim(regexp_replace(lower(review_text), '[ \\t\\n\\x0B\\f\\r]+', '
 SELECT text, count(DISTINCT review_id) AS n_reviews, count(*) FILTER (WHERE split = 'train') AS n_train,
        count(*) FILTER (WHERE split = 'validation') AS n_validation, count(*) FILTER (WHERE split = 'test') AS n_test
 FROM g GROUP BY text HAVING count(DISTINCT split) > 1"""
+
+NAIVE_BAYES_BASELINE_SQL = _ROWS + """,
+keyed AS (SELECT row_number() OVER () AS row_key, * FROM rows),
+sizes AS (SELECT category AS c, count(*) AS n_c, sum(count(*)) OVER () AS n FROM rows WHERE split = 'train' GROUP BY category),
+occurring AS (SELECT category AS c, unnest(terms) AS term FROM rows WHERE split = 'train'),
+k AS (SELECT c, term, count(*) AS k FROM occurring GROUP BY ALL),
+totals AS (SELECT c, sum(k) AS total FROM k GROUP BY c),
+known AS (SELECT DISTINCT term FROM k),
+v AS (SELECT count(*) AS v FROM known),
+held AS (SELECT row_key, term, count(*) AS m
+         FROM (SELECT row_key, unnest(terms) AS term FROM keyed WHERE split <> 'train') JOIN known USING (term) GROUP BY ALL),
+part AS (SELECT held.row_key, sizes.c, sum(m * ln((coalesce(k.k, 0) + 1) / (totals.total + v.v))) AS s
+         FROM held CROSS JOIN sizes JOIN totals USING (c) LEFT JOIN k ON k.c = sizes.c AND k.term = held.term, v GROUP BY ALL),
+scores AS (SELECT keyed.row_key, review_id, split, category, sizes.c, ln(n_c / n) + coalesce(part.s, 0) AS score
+           FROM keyed LEFT JOIN sizes ON true LEFT JOIN part ON part.row_key = keyed.row_key AND part.c = sizes.c
+           WHERE split <> 'train')
+SELECT review_id, split, category, c AS predicted_category, score
+FROM scores QUALIFY row_number() OVER (PARTITION BY row_key ORDER BY round(score, 6) DESC, c) = 1"""

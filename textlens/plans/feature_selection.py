@@ -194,6 +194,25 @@ def select_vocabulary_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
     return kept
 
 
+def per_category_selected_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2000 selected terms, each with the category that adds most to its statistic.
+
+    A category can also do so by using a term unusually rarely. Contributions
+    count as equal at six decimals; the first name wins then. Terms that tell
+    nothing apart have no category.
+    """
+    space = feature_space(spark, tables_dir)
+    vectors = space.vectors().persist(PERSIST)
+    labels = {r["label"]: r for r in space.labels.collect()}
+    parts = SE.category_contributions(vectors, {label: r["n_documents"] for label, r in labels.items()})
+    parts = parts.join(broadcast_if_small(space.labels.select("label", "category")), "label")
+    first = F.min(F.struct((-F.round("contribution", 6)).alias("order"), "category", "contribution"))
+    found = parts.groupBy("index").agg(first.alias("first"), F.sum("contribution").alias("total"))
+    kept = _with_terms(SE.top_features(_scores(space, vectors), SELECTED_FEATURES), space).join(found, "index", "left")
+    return kept.select(F.when(F.col("first.order") < 0, F.col("first.category")).alias("category"), "term",
+                       F.coalesce("first.contribution", F.lit(0.0)).alias("contribution"), F.coalesce("total", F.lit(0.0)).alias("statistic"))
+
+
 def select_vocabulary_terms_by_statistic(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 2000 terms with the largest chi-square statistic."""
     space = feature_space(spark, tables_dir)
