@@ -59,3 +59,35 @@ def test_ingest_stream_resumes(spark, tmp_path):
     key = lambda df: sorted((r["file_name"], r["line_number"], r["review_text"]) for r in df.collect())
     assert key(streamed) == key(batch)
     assert streamed.select("doc_id").distinct().count() == 2
+
+
+def test_current_reviews_do_not_depend_on_batches(spark, tmp_path, monkeypatch):
+    import datetime as dt
+    import random
+
+    from textlens.streaming import merged_table
+    monkeypatch.setattr(merged_table, "WHOLE_EVERY", 3)
+    t = [dt.datetime(2012, 1, day) for day in (1, 2, 3)]
+    arrivals = [(1, t[0], "first", "A"), (1, t[2], None, None), (1, t[1], "second", "A"), (2, t[0], "b", "A"), (2, t[0], "b", "B"),
+                (2, t[0], "a", "C"), (3, t[0], None, "Z"), (3, t[0], "", None), (4, t[0], "same", "A"), (4, t[0], "same", "A")]
+    want = [(1, t[2], None, None, 3), (2, t[0], "b", "B", 3), (3, t[0], "", None, 2), (4, t[0], "same", "A", 2)]
+    for seed in (1, 2):
+        tables = str(tmp_path / f"tables{seed}")
+        random.Random(seed).shuffle(arrivals)
+        for start in range(0, len(arrivals), 2):
+            rows = [(i, "R", "P", None, None, text, None, None, None, at, c) for i, at, text, c in arrivals[start:start + 2]]
+            spark.createDataFrame(rows, REVIEWS_SCHEMA).coalesce(1).write.mode("append").parquet(f"{tables}/reviews.parquet")
+            if start == 4:
+                assert sum(r.n_arrivals for r in jobs.stream_current_reviews(spark, tables).collect()) == 6
+        for _ in range(2):  # a restart without new files changes nothing
+            assert sorted(map(tuple, jobs.stream_current_reviews(spark, tables).collect())) == want
+
+
+def test_a_repeated_batch_counts_once(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from textlens.streaming.merged_table import WHOLE_EVERY, MergedTable
+    table = MergedTable(spark, str(tmp_path / "t"), ["k"], {"n": F.sum})
+    for batch_id in (WHOLE_EVERY - 2, WHOLE_EVERY - 1, WHOLE_EVERY - 1, WHOLE_EVERY, WHOLE_EVERY):
+        table.add(spark.createDataFrame([("a", 1), (None, 2), ("a", 1)], "k string, n long"), batch_id)
+    assert sorted(map(tuple, table.read().collect()), key=repr) == [("a", 6), (None, 6)]
