@@ -86,6 +86,15 @@ class CategoryModel:
         """
         return self._decided(self.margins(rows, keys)).select(*keys, "prediction", "predicted_category")
 
+    def compare(self, rows: DataFrame, keys: Sequence[str], category: str = "category") -> DataFrame:
+        """``(*keys, predicted_category, margin_gap)``: how far the largest margin is above that of the row's own category.
+
+        The gap is null for categories that the model doesn't know.
+        """
+        own = F.array_position(F.array(*[F.lit(c) for c in self.categories]), F.col(category)).cast("int")
+        gap = F.array_max("margins") - F.get("margins", own - 1)
+        return self._decided(self.margins(rows, keys)).select(*keys, "predicted_category", gap.alias("margin_gap"))
+
     def _decided(self, margins: DataFrame) -> DataFrame:
         best = F.array_max(F.transform("margins", lambda m, i: F.struct(m.alias("margin"), (-i).alias("label"))))
         label = (-best["label"]).cast("int")
