@@ -73,11 +73,37 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` table."""
-    folder = f"{checkpoint_root(spark)}/corpus-pipeline/{uuid.uuid4().hex}"
-    docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
+def _path(spark: SparkSession, name: str):
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(name)
+    return path, path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def _finished(spark: SparkSession, folder: str, number: int) -> str | None:
+    """Where an earlier run wrote the whole result of a stage."""
+    mark, files = _path(spark, f"{folder}/{number}-*/_SUCCESS")
+    found = files.globStatus(mark)
+    return found[0].getPath().getParent().toString() if found else None
+
+
+def run(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Apply all stages to the ``documents`` table.
+
+    Each stage is written below ``folder``. A run that was stopped goes on after
+    its last finished stage if it is started again with the same folder, which
+    must belong to the same documents. Without one, the run takes a new folder
+    and removes each stage's copy of the corpus once the next is complete.
+    """
+    resumable = folder is not None
+    folder = folder or f"{checkpoint_root(spark)}/corpus-pipeline/{uuid.uuid4().hex}"
+    docs, previous = spark.read.parquet(f"{tables_dir}/documents.parquet"), None
     for number, (_, stage) in enumerate(STAGES):
-        stage(spark, docs, tables_dir).write.parquet(f"{folder}/{number}")
-        docs = spark.read.parquet(f"{folder}/{number}")
+        written = _finished(spark, folder, number) if resumable else None
+        if not written:
+            written = f"{folder}/{number}-{uuid.uuid4().hex}"
+            stage(spark, docs, tables_dir).write.parquet(written)
+        docs = spark.read.parquet(written)
+        if previous and not resumable:
+            path, files = _path(spark, previous)
+            files.delete(path, True)
+        previous = written
     return docs

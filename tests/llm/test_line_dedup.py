@@ -1,22 +1,22 @@
-from collections import Counter, defaultdict
+import hashlib
+from collections import defaultdict
 
 from textlens.llm import line_dedup
 
 
-def brute(rows, min_sites, max_share=0.5):
-    sites = defaultdict(set)
+def brute(rows, min_sites):
+    sites, texts = defaultdict(set), defaultdict(set)
     for text, source in rows:
         for line in (text or "").split("\n"):
             if line.strip(" \t\r") and source is not None:
                 sites[line.strip(" \t\r")].add(source)
-    out, copies = [], Counter(text for text, _ in rows)
+                texts[line.strip(" \t\r")].add(text)
+    common = {x for x in sites if min(len(sites[x]), len(texts[x])) >= min_sites}
+    out = []
     for text, source in rows:
         lines = [] if text is None else text.split("\n")
-        cut = [x for x in lines if len(sites.get(x.strip(" \t\r"), ())) >= min_sites]
-        if cut and (copies[text] == 1 or sum(map(len, cut)) <= max_share * len(text)):
-            out.append(("\n".join(x for x in lines if x not in cut), source, len(cut)))
-        else:
-            out.append((text, source, 0))
+        own = [x for x in lines if x.strip(" \t\r") not in common]
+        out.append((text if text is None else "\n".join(own), source, len(lines) - len(own)))
     return sorted(out, key=repr)
 
 
@@ -30,21 +30,28 @@ def test_cuts_lines_by_distinct_sites(spark):
         assert got == brute(rows, min_sites)
 
 
-def test_mostly_boilerplate_pages_are_cleaned_and_copies_stay(spark):
+def test_pages_are_cleaned_and_copied_articles_stay(spark):
     menu, article = "home | products | about us | contact", "an article that\nmany sites copy"
     rows = [(f"{menu}\nown {i}\n{menu}", f"s{i}") for i in range(4)] + [(article, f"s{i}") for i in range(4)] + [(menu, "s9")]
+    rows += [(f"{menu}\nfetched twice", "s8")] * 2
     got = line_dedup.remove_boilerplate(spark.createDataFrame(rows, "text string, source string"), min_sites=3).collect()
-    assert sorted((r.text, r.lines_removed) for r in got) == sorted([(f"own {i}", 2) for i in range(4)] + [(article, 0)] * 4 + [("", 1)])
+    assert sorted((r.text, r.lines_removed) for r in got) == sorted([(f"own {i}", 2) for i in range(4)] + [(article, 0)] * 4 + [("", 1)] + [("fetched twice", 1)] * 2)
 
 
 def test_exact_counts_near_the_threshold(spark):
-    rows = [(f"line {n}", f"site {s}") for n in (190, 199, 200, 201, 215) for s in range(n)]
-    found = line_dedup.boilerplate_lines(spark.createDataFrame(rows, "text string, source string"), min_sites=200)
-    assert found.count() == 3
+    sizes = (190, 199, 200, 201, 215)
+    by_site = [(f"line {n}\npage {i}", f"site {i % n}") for n in sizes for i in range(300)]
+    by_text = [(f"words {n}\npage {i % n}", f"site {i}") for n in sizes for i in range(300)]
+    found = line_dedup.boilerplate_lines(spark.createDataFrame(by_site + by_text, "text string, source string"), min_sites=200)
+    names = {hashlib.md5(f"{word} {n}".encode()).digest() for word in ("line", "words") for n in (200, 201, 215)}
+    names |= {hashlib.md5(f"page {i}".encode()).digest() for i in range(300)}
+    assert {bytes(r.line) for r in found.collect()} <= names
+    assert found.join(spark.createDataFrame([(bytearray(x),) for x in names], "line binary"), "line").count() == 6
 
 
 def test_other_columns_stay(spark):
-    docs = spark.createDataFrame([("a\nlong enough text to stay", "x", "k", 1)], "text string, source string, line string, parts int")
-    got = line_dedup.remove_boilerplate(docs, min_sites=1, max_share=0.9)
-    assert got.columns == [*docs.columns, "lines_removed"] and got.first().parts == 1
+    docs = spark.createDataFrame([("a\nlong enough text to stay", "x", "k", 1)], "text string, source string, line string, own int")
+    got = line_dedup.remove_boilerplate(docs, min_sites=2)
+    assert got.columns == [*docs.columns, "lines_removed"] and got.first().own == 1
+    assert line_dedup.remove_boilerplate(got, min_sites=2).columns == got.columns
     assert line_dedup.remove_boilerplate(docs.limit(0)).count() == 0

@@ -1,4 +1,5 @@
 import numpy as np
+import pytest
 
 import corpus_pipeline
 from textlens.llm import packing
@@ -36,3 +37,27 @@ def test_empty_and_odd_documents(spark):
 def test_unlabelled_documents_stay(spark):
     docs = spark.createDataFrame([(i, f"plain words of page {i}", None) for i in range(20)], "doc_id long, text string, lang string")
     assert corpus_pipeline.keep_identified_languages(spark, docs, "").count() == 20
+
+
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
+    docs = spark.createDataFrame([(i, f"page {i}") for i in range(9)], "doc_id long, text string")
+    docs.write.parquet(f"{tmp_path}/tables/documents.parquet")
+    calls = []
+
+    def first(spark, docs, tables_dir):
+        calls.append("first")
+        return docs.where("doc_id > 2")
+
+    def second(spark, docs, tables_dir):
+        calls.append("second")
+        if calls.count("second") == 1:
+            raise RuntimeError("stopped")
+        return docs.where("doc_id < 7")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", first), ("second", second)])
+    with pytest.raises(RuntimeError, match="stopped"):
+        corpus_pipeline.run(spark, f"{tmp_path}/tables", f"{tmp_path}/run")
+    assert corpus_pipeline.run(spark, f"{tmp_path}/tables", f"{tmp_path}/run").count() == 4
+    assert calls == ["first", "second", "second"]
+    assert corpus_pipeline.run(spark, f"{tmp_path}/tables").count() == 4
+    assert calls[3:] == ["first", "second"]
