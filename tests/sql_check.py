@@ -44,10 +44,14 @@ def sql_rows(tables_dir, sql, columns):
     return [tuple(_norm(r[i]) for i in idx) for r in rel.fetchall()]
 
 
-def assert_same_rows(df, tables_dir, sql):
-    cols = df.columns
-    got = sorted((tuple(_norm(v) for v in r) for r in df.collect()), key=_key)
-    want = sorted(sql_rows(tables_dir, sql, cols), key=_key)
-    assert len(got) == len(want), f"{len(got)} rows, SQL gives {len(want)}"
+def assert_rows(got, want):
+    """Both hold the same rows, in any order, with doubles equal to six digits."""
+    got = sorted((tuple(_norm(v) for v in r) for r in got), key=_key)
+    want = sorted(want, key=_key)
+    assert len(got) == len(want), f"{len(got)} rows, expected {len(want)}"
     bad = [(a, b) for a, b in zip(got, want) if not _close(a, b)]
     assert not bad, f"{len(bad)} rows differ, first: {bad[:2]}"
+
+
+def assert_same_rows(df, tables_dir, sql):
+    assert_rows(df.collect(), sql_rows(tables_dir, sql, df.columns))

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
+import numpy as np
 from pyspark import SparkContext
 from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, HashingTF, Normalizer
 from pyspark.ml.linalg import DenseVector
@@ -240,7 +241,15 @@ def bucket_idf(df: DataFrame, buckets: int = DEFAULT_HASH_BUCKETS) -> DataFrame:
 
 def hashed_tfidf(df: DataFrame, buckets: int = DEFAULT_HASH_BUCKETS,
                  keys: tuple[str, ...] = ("review_id",)) -> DataFrame:
-    """Long-form TF-IDF weights over hash buckets for every labelled row."""
-    counts = hashed_term_frequencies(df, buckets, keys)
-    return (counts.join(bucket_idf(df, buckets).select("bucket", "idf"), "bucket")
-            .select(*keys, "bucket", (F.col("count") * F.col("idf")).alias("weight")))
+    """Long-form TF-IDF weights over hash buckets for every labelled row.
+
+    There are at most ``buckets`` weights. They go to the rows as one vector, so
+    that no entry has to be shuffled to the bucket of a common term.
+    """
+    idf = np.zeros(buckets)
+    for row in bucket_idf(df, buckets).select("bucket", "idf").collect():
+        idf[row["bucket"]] = row["idf"]
+    tf = hashing_model(buckets).transform(labelled(df))
+    weighted = ElementwiseProduct(scalingVec=DenseVector(idf), inputCol="tf", outputCol="tfidf").transform(tf)
+    return (explode_vector(weighted, "tf", keys, "tfidf").where(F.col("value") > 0)
+            .select(*keys, F.col("index").alias("bucket"), F.col("value_1").alias("weight")))

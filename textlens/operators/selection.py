@@ -62,24 +62,23 @@ def chi_square_statistics(vectors: DataFrame, features: str = "tf",
     n_labels = labels.agg(F.count(F.lit(1))).scalar()
     cells = (entries.groupBy("index", "value", label).agg(F.count(F.lit(1)).alias("O"))
              .join(labels, label))
-    cells = cells.withColumn("level_total", F.sum("O").over(Window.partitionBy("index", "value")))
+    level = Window.partitionBy("index", "value")
+    # a level is counted in the cell of its smallest label, so the entries are read once
     per_level_label = cells.select(
-        "index", "value", label,
-        (F.col("O").cast("double") * F.col("O") / (F.col("level_total") * F.col("L"))).alias("part"),
-        "O", "L")
+        "index", label,
+        (F.col("O").cast("double") * F.col("O") / (F.sum("O").over(level) * F.col("L"))).alias("part"),
+        (F.col(label) == F.min(label).over(level)).cast("int").alias("new_level"), "O", "L")
     per_label = per_level_label.groupBy("index", label).agg(
-        F.sum("part").alias("part"), F.sum("O").alias("S"), F.first("L").alias("L"))
+        F.sum("part").alias("part"), F.sum("new_level").alias("levels"), F.sum("O").alias("S"), F.first("L").alias("L"))
     per_feature = per_label.groupBy("index").agg(
-        F.sum("part").alias("A"),
+        F.sum("part").alias("A"), F.sum("levels").alias("nonzero_levels"),
         F.sum(F.col("S").cast("double") * F.col("S") / F.col("L")).alias("B"),
         F.sum("S").alias("doc_freq"))
-    levels = (entries.select("index", "value").distinct()
-              .groupBy("index").agg(F.count(F.lit(1)).alias("nonzero_levels")))
     n = n_rows.cast("double")
     z = n - F.col("doc_freq")
     zero_part = F.when(z > 0, (n - 2.0 * F.col("doc_freq") + F.col("B")) / z).otherwise(F.lit(0.0))
     all_levels = F.col("nonzero_levels") + F.when(z > 0, F.lit(1)).otherwise(F.lit(0))
-    return (per_feature.join(levels, "index")
+    return (per_feature
             .select("index",
                     F.when(all_levels > 1, n * (F.col("A") + zero_part - 1.0))
                     .otherwise(F.lit(0.0)).alias("statistic"),
