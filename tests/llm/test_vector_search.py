@@ -32,6 +32,13 @@ def test_fewer_rows_than_asked_for(spark):
     assert vector_search.top_k(vectors, F.lit(False)).count() == 0
 
 
+def test_copies_of_query_trees_are_not_broadcast(spark):
+    vectors = spark.range(3000).select(F.col("id").alias("vec_id"), F.array(F.sin("id"), F.cos("id")).alias("embedding"))
+    found = vector_search.top_k(vectors, F.col("vec_id") % 10 == 0, block_rows=100)
+    assert len(found.collect()) == 1500
+    assert "BroadcastHashJoin" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_nodes_cover_their_rows():
     import numpy as np
 
