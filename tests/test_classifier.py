@@ -3,6 +3,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from textlens.operators import linear_svm as SVM
+from textlens.operators import category_model
 from textlens.operators.category_model import CategoryModel
 from textlens.operators.linear_svm import LinearModel
 from textlens.plans import classifier as C
@@ -71,6 +72,22 @@ def test_margins_are_those_of_the_vectors(spark):
             assert r.gap > 0 and r.gap - r.pull / 2 == pytest.approx(-0.2)
 
 
+def test_small_models_score_without_a_shuffle_and_large_ones_agree(spark, monkeypatch):
+    linear = LinearModel(np.array([[1.0, -2.0, 0.5], [0.0, 1.0, 1.0]]), np.array([0.1, -0.1]))
+    rows = spark.createDataFrame([(0, ["a", "b", "a"]), (1, []), (2, None), (3, ["unknown"]), (4, ["c"])], "id int, terms array<string>")
+    for norm in (None, 1, 2):
+        model = CategoryModel.of(spark, "abc", [0.5, 2.0, 1.5], ["x", "y"], norm, linear)
+        own = model.margins(rows, ["id"])
+        assert "Exchange" not in own._jdf.queryExecution().executedPlan().toString()
+        got = {r.id: r.margins for r in own.collect()}
+        with monkeypatch.context() as patch:
+            patch.setattr(category_model, "BROADCAST_BYTES", 0)
+            joined = {r.id: r.margins for r in model.margins(rows, ["id"]).collect()}
+        assert got.keys() == joined.keys() == set(range(5))
+        for i, margins in got.items():
+            assert margins == pytest.approx(joined[i])
+
+
 def test_search_covers_the_grid_and_marks_the_best(spark, sf0001, searched):
     assert [t["trial_no"] for t in searched.trials] == list(range(24))
     assert all(0 <= t[f] <= 1 for t in searched.trials for f in ("f1_train", "f1_val"))
