@@ -49,6 +49,21 @@ def test_batches_of_models_change_nothing(data, monkeypatch):
         np.testing.assert_allclose(whole[key].coefficients, batched[key].coefficients)
 
 
+def test_tasks_add_up_their_sums_before_the_driver_gets_them(data, monkeypatch):
+    parts = svm.chunks(data[2], "x", "label", 6)
+    whole = svm.moments(parts, 12)
+    monkeypatch.setattr(svm, "FEW", 0)
+    monkeypatch.setattr(svm, "SLICE", 5)
+    received = []
+    collect = type(parts).collect
+    monkeypatch.setattr("pyspark.RDD.collect", lambda rdd: received.append(collect(rdd)) or received[-1])
+    sliced = svm.moments(parts, 12)
+    assert sliced[0] == whole[0] == 300
+    np.testing.assert_allclose(sliced[1], data[0].mean(axis=0))
+    np.testing.assert_allclose(sliced[2], data[0].std(axis=0, ddof=1), atol=1e-9)
+    assert sum(values.size for _, (_, values) in received[-1]) == 1 + 12 + 12
+
+
 def test_confusion_and_weighted_f1(spark):
     cases = [(0.0, 0), (0.0, 0), (0.0, 1), (1.0, 1), (None, 0), (1.0, None)]
     rows = spark.createDataFrame([(c, Vectors.sparse(2, {} if i is None else {i: 1.0})) for c, i in cases], ["label", "x"])
