@@ -83,3 +83,17 @@ def test_hashed_features(spark, corpus):
         kept = [(-n * idf[b], b) for b, n in found.items() if b in selected]
         want.append((r.review_id, r.n_tokens, len(r.terms), len(found), len(kept), min(kept)[1] if kept else None))
     assert_rows(jobs.hashed_document_profile(spark, corpus.tables).collect(), want)
+
+
+def test_labels_go_to_the_reviews_whatever_their_estimated_size(spark, tmp_path):
+    reviews = [(i, f"word{i} plain", "xy"[i % 2]) for i in range(20)]
+    spark.createDataFrame(reviews, "review_id long, review_text string, category string").write.parquet(f"{tmp_path}/reviews.parquet")
+    spark.createDataFrame([("the",)], "word string").write.parquet(f"{tmp_path}/stop_words.parquet")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        _, vectors = jobs._hashed_vectors(spark, str(tmp_path))
+        assert "SortMergeJoin" not in vectors._jdf.queryExecution().executedPlan().toString()
+        assert vectors.count() == 20
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
