@@ -1,3 +1,5 @@
+import tracemalloc
+
 import numpy as np
 import pytest
 from pyspark.ml.classification import LinearSVC
@@ -72,3 +74,18 @@ def test_confusion_and_weighted_f1(spark):
     assert counts.tolist() == [[2, 1], [0, 2], [1, 0]]
     assert svm.weighted_f1(counts) == pytest.approx((3 * 4 / 6 + 2 * 4 / 5) / 6)
     assert svm.weighted_f1(np.zeros((3, 2))) is None
+
+
+def test_products_take_memory_for_entries_not_for_rows_times_features():
+    draw = np.random.default_rng(3)
+    row, feature, value = np.repeat(np.arange(2000), 2), draw.permutation(4000), draw.random(4000)
+    row[:40], feature[40:60] = 7, feature[40]  # a long row and a frequent feature
+    table, expected, found = draw.random((4000, 3)), np.zeros((2000, 3)), np.zeros((2000, 3))
+    np.add.at(expected, row, value[:, None] * table[feature])
+    entries = svm.Sums.of(row, feature, value)
+    tracemalloc.start()
+    entries.add(table, found)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    np.testing.assert_allclose(found, expected)
+    assert peak < 1 << 20  # a matrix of these rows and features takes 64 MB

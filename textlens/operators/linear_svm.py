@@ -23,8 +23,8 @@ import pandas as pd
 from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame, functions as F
 
-# Rows that are written out as a dense matrix at a time.
-CHUNK_ROWS = 512
+# Rows that are multiplied together, and their entries at a time.
+CHUNK_ROWS, BLOCK_ENTRIES = 2048, 1 << 14
 # Coefficients that are trained at a time; wider problems take several runs.
 COEFFICIENTS_AT_ONCE = 2_000_000
 # Sums are added up on the executors in slices of so many numbers, unless all tasks' together are few.
@@ -32,18 +32,48 @@ SLICE, FEW = 1 << 17, 1 << 18
 
 
 @dataclass(frozen=True)
-class Chunk:
-    """A few rows: labels (-1 if unknown), and the entries of their vectors over the features that occur."""
+class Sums:
+    """Entries of a sparse matrix, ready to be multiplied with a table.
 
-    labels: np.ndarray
-    features: np.ndarray
-    row: np.ndarray
+    Rows with equally many entries lie side by side in blocks, so that one call
+    multiplies a block and the work grows with the entries alone.
+    """
+
+    rows: np.ndarray
+    blocks: list[tuple[int, int]]
     column: np.ndarray
     value: np.ndarray
 
-    def dense(self) -> np.ndarray:
-        out = np.zeros((len(self.labels), len(self.features)))
-        out[self.row, self.column] = self.value
+    @classmethod
+    def of(cls, row: np.ndarray, column: np.ndarray, value: np.ndarray) -> Sums:
+        rows, own, entries = np.unique(row, return_inverse=True, return_counts=True)
+        order, blocks = np.lexsort((row, entries[own])), []
+        for size, n in zip(*(x.tolist() for x in np.unique(entries, return_counts=True))):
+            most = max(1, BLOCK_ENTRIES // size)
+            blocks += [(size, min(most, n - at)) for at in range(0, n, most)]
+        return cls(rows[np.argsort(entries, kind="stable")].astype(np.int32), blocks, column[order].astype(np.int32), value[order])
+
+    def add(self, table: np.ndarray, out: np.ndarray) -> None:
+        """Add the product with ``table`` to ``out``."""
+        first = start = 0
+        for size, n in self.blocks:
+            last, end = first + n, start + n * size
+            found = table.take(self.column[start:end], axis=0).reshape(n, size, table.shape[1])
+            out[self.rows[first:last]] += np.matmul(self.value[start:end].reshape(n, 1, size), found)[:, 0]
+            first, start = last, end
+
+
+@dataclass(frozen=True)
+class Chunk:
+    """A few rows: labels (-1 if unknown), and their vectors' entries by row and by feature."""
+
+    labels: np.ndarray
+    by_row: Sums
+    by_feature: Sums
+
+    def margins(self, weights: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        out = np.tile(offsets, (len(self.labels), 1))
+        self.by_row.add(weights, out)
         return out
 
 
@@ -63,9 +93,9 @@ def chunks(rows: DataFrame, features: str, label: str, partitions: int) -> RDD:
             for at in range(0, len(frame), CHUNK_ROWS):
                 part = frame.iloc[at:at + CHUNK_ROWS]
                 sizes = [len(x) for x in part["i"]]
-                used, column = np.unique(np.concatenate(list(part["i"])).astype(np.int64), return_inverse=True)
-                yield Chunk(part["label"].to_numpy(np.int64), used, np.repeat(np.arange(len(part)), sizes), column,
-                            np.concatenate(list(part["v"])).astype(float))
+                row, feature = np.repeat(np.arange(len(part)), sizes), np.concatenate(list(part["i"])).astype(np.int64)
+                value = np.concatenate(list(part["v"])).astype(float)
+                yield Chunk(part["label"].to_numpy(np.int64), Sums.of(row, feature, value), Sums.of(feature, row, value))
 
     def pickled(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for chunk in packed(frames):
@@ -104,8 +134,9 @@ def moments(parts: RDD, width: int) -> tuple[int, np.ndarray, np.ndarray]:
         n, first, second = np.zeros(1, int), np.zeros(width), np.zeros(width)
         for chunk in own:
             n += len(chunk.labels)
-            first[chunk.features] += np.bincount(chunk.column, chunk.value, len(chunk.features))
-            second[chunk.features] += np.bincount(chunk.column, chunk.value ** 2, len(chunk.features))
+            entries = chunk.by_row
+            first += np.bincount(entries.column, entries.value, width)
+            second += np.bincount(entries.column, entries.value ** 2, width)
         return n, first, second
 
     (n,), first, second = _total(parts, 2 * width, summed)
@@ -234,13 +265,13 @@ def _fit_together(parts: RDD, n: int, mean: np.ndarray, inverse: np.ndarray, mod
             weights, offsets, category = sent.value
             loss, pulls, gradient = np.zeros(len(offsets)), np.zeros(len(offsets)), np.zeros(weights.shape)
             for chunk in own:
-                rows = chunk.dense()
-                side = np.where(chunk.labels[:, None] == category, 1.0, -1.0)
-                short = 1 - side * (rows @ weights[chunk.features] + offsets)
-                pull = np.where(short > 0, -side, 0.0)
-                loss += np.maximum(short, 0).sum(axis=0)
+                labels, own = np.unique(chunk.labels, return_inverse=True)
+                side = np.where(labels[:, None] == category, -1.0, 1.0).take(own, axis=0)
+                short = np.maximum(1 + side * chunk.margins(weights, offsets), 0)
+                pull = side * (short > 0)
+                loss += short.sum(axis=0)
                 pulls += pull.sum(axis=0)
-                gradient[chunk.features] += rows.T @ pull
+                chunk.by_feature.add(pull, gradient)
             return loss, pulls, gradient
 
         loss, pull, gradient = _total(parts, coefficients.size, summed)
@@ -263,9 +294,9 @@ def confusion(parts: RDD, model: LinearModel) -> np.ndarray:
     sent = parts.context.broadcast(model)
 
     def summed(own: Iterable[Chunk]) -> tuple:
-        weights, counts = sent.value.coefficients.T, np.zeros((size + 1) * size, int)
+        weights, counts = np.ascontiguousarray(sent.value.coefficients.T), np.zeros((size + 1) * size, int)
         for chunk in own:
-            margins = chunk.dense() @ weights[chunk.features] + sent.value.intercepts
+            margins = chunk.margins(weights, sent.value.intercepts)
             true = np.where(chunk.labels < 0, size, chunk.labels)
             counts += np.bincount(true * size + margins.argmax(axis=1), minlength=len(counts))
         return (counts,)
