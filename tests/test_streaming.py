@@ -91,3 +91,16 @@ def test_a_repeated_batch_counts_once(spark, tmp_path):
     for batch_id in (WHOLE_EVERY - 2, WHOLE_EVERY - 1, WHOLE_EVERY - 1, WHOLE_EVERY, WHOLE_EVERY):
         table.add(spark.createDataFrame([("a", 1), (None, 2), ("a", 1)], "k string, n long"), batch_id)
     assert sorted(map(tuple, table.read().collect()), key=repr) == [("a", 6), (None, 6)]
+
+
+def test_waiting_files_share_a_batch_up_to_its_size(spark, tmp_path):
+    from textlens.sources.tables import SCHEMAS
+    from textlens.streaming.sources import stream_parquet
+    path = str(tmp_path / "reviews.parquet")
+    for i in range(4):
+        _reviews(spark, [(i, "pear", "Food")]).coalesce(1).write.mode("append").parquet(path)
+    for bound, want in (({}, [4]), ({"max_bytes_per_trigger": 1}, [1, 1, 1, 1])):
+        sizes = []
+        stream = stream_parquet(spark, path, SCHEMAS["reviews"], **bound)
+        jobs._run(stream.writeStream.foreachBatch(lambda batch, _: sizes.append(batch.count())), str(tmp_path / f"checkpoint{len(want)}"))
+        assert sizes == want

@@ -20,14 +20,11 @@ from textlens.plans.classifier import with_split
 from textlens.plans.common import stop_words
 from textlens.plans.term_ranking import TOP_TERMS
 from textlens.plans.tuning import best_model
-from textlens.session import job_folder
+from textlens.session import job_folder, spread
 from textlens.sources import review_lines as RL
 from textlens.streaming.merged_table import MergedTable
 from textlens.streaming.sources import stream_table
 
-# Files per micro-batch
-MAX_FILES_PER_TRIGGER = 1
-
 
 def term_counts_table(spark: SparkSession, path: str) -> MergedTable:
     """Documents and occurrences per (category, term); a null term stands for all reviews of the category."""
@@ -36,7 +33,7 @@ def term_counts_table(spark: SparkSession, path: str) -> MergedTable:
 
 def term_counts(reviews: DataFrame, words: list[str]) -> DataFrame:
     """What some reviews add to the table of term counts."""
-    rows = labelled(with_terms(reviews.select("review_text", "category"), words))
+    rows = labelled(with_terms(spread(reviews.select("review_text", "category")), words))
     sizes = rows.groupBy("category").agg(F.count(F.lit(1)).alias("documents"))
     return term_totals(rows, keys=("category",)).unionByName(
         sizes.withColumns({"term": F.lit(None).cast("string"), "occurrences": F.lit(0).cast("long")}))
@@ -52,7 +49,7 @@ def stream_category_term_counts(spark: SparkSession, tables_dir: str) -> DataFra
     """Per-category term counts kept current as reviews arrive; a batch writes only the terms it holds."""
     folder, words = job_folder(spark, "stream-counts", tables_dir), stop_words(spark, tables_dir)
     table = term_counts_table(spark, f"{folder}/counts")
-    reviews = stream_table(spark, tables_dir, "reviews", MAX_FILES_PER_TRIGGER)
+    reviews = stream_table(spark, tables_dir, "reviews")
     _run(reviews.writeStream.foreachBatch(lambda batch, batch_id: table.add(term_counts(batch, words), batch_id)), f"{folder}/checkpoint")
     return table.read().where(F.col("term").isNotNull())
 
@@ -72,7 +69,7 @@ def stream_rank_category_terms(spark: SparkSession, tables_dir: str) -> DataFram
         assoc.top_terms(assoc.with_chi_square(cells), TOP_TERMS).write.mode("overwrite").parquet(ranked)
         counts.unpersist()
 
-    reviews = stream_table(spark, tables_dir, "reviews", MAX_FILES_PER_TRIGGER)
+    reviews = stream_table(spark, tables_dir, "reviews")
     _run(reviews.writeStream.foreachBatch(write), f"{folder}/checkpoint")
     return spark.read.parquet(ranked)
 
@@ -90,7 +87,7 @@ def stream_current_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
         version = F.struct("ingested_at", "review_text", "category")
         table.add(batch.select("review_id", version.alias("latest"), F.lit(1).cast("long").alias("n_arrivals")), batch_id)
 
-    reviews = stream_table(spark, tables_dir, "reviews", MAX_FILES_PER_TRIGGER)
+    reviews = stream_table(spark, tables_dir, "reviews")
     _run(reviews.writeStream.foreachBatch(write), f"{folder}/checkpoint")
     return table.read().select("review_id", "latest.*", "n_arrivals")
 
@@ -112,7 +109,7 @@ def stream_ingest_review_lines(spark: SparkSession, tables_dir: str) -> DataFram
         RL.rejects(checked).write.mode("overwrite").parquet(f"{quarantine}/batch_id={batch_id}")
         checked.unpersist()
 
-    lines = stream_table(spark, tables_dir, "review_lines", MAX_FILES_PER_TRIGGER)
+    lines = stream_table(spark, tables_dir, "review_lines")
     _run(lines.writeStream.foreachBatch(write), f"{folder}/checkpoint")
     return spark.read.schema(RL.PARSED_SCHEMA).parquet(corpus).select(*RL.PARSED_SCHEMA.fieldNames())
 
@@ -130,11 +127,11 @@ def stream_score_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     table = f"{folder}/predictions"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = with_terms(batch.select("review_id", "review_text", "ingested_at", "category"), words)
+        rows = with_terms(spread(batch.select("review_id", "review_text", "ingested_at", "category")), words)
         scored = model.predict(rows, ["review_id", "ingested_at", "category"]).drop("prediction")
         scored.write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
 
-    reviews = stream_table(spark, tables_dir, "reviews", MAX_FILES_PER_TRIGGER)
+    reviews = stream_table(spark, tables_dir, "reviews")
     _run(reviews.writeStream.foreachBatch(write), f"{folder}/checkpoint")
     return spark.read.parquet(table).select("review_id", "ingested_at", "category",
                                             "predicted_category")
@@ -152,12 +149,13 @@ def stream_model_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     table = MergedTable(spark, f"{folder}/confusion", ["month", "true_class", "predicted_class"], {"n_rows": F.sum})
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = with_split(nonempty(labelled(with_terms(batch.select("review_id", "review_text", "review_time", "category"), words))))
+        reviews = spread(batch.select("review_id", "review_text", "review_time", "category"))
+        rows = with_split(nonempty(labelled(with_terms(reviews, words))))
         judged = rows.where(F.col("split") != "train").withColumn("month", utc_month("review_time"))
         found = model.predict(judged, ["month", "category"])
         table.add(M.confusion_counts(found, "category", "predicted_category", ["month"]), batch_id)
 
-    reviews = stream_table(spark, tables_dir, "reviews", MAX_FILES_PER_TRIGGER)
+    reviews = stream_table(spark, tables_dir, "reviews")
     _run(reviews.writeStream.foreachBatch(write), f"{folder}/checkpoint")
     scores = M.scores_from_confusion(table.read(), ["month"])
     return scores.groupBy("month").agg(F.sum("support").alias("n_reviews"), F.sum("tp").alias("n_correct"),

@@ -7,6 +7,9 @@ from pyspark.sql.types import StructType
 
 from textlens.sources.tables import SCHEMAS, table_path
 
+# Bytes of files per micro-batch
+BATCH_BYTES = 256 << 20
+
 
 def is_directory(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
@@ -16,13 +19,16 @@ def is_directory(spark: SparkSession, path: str) -> bool:
 
 
 def stream_parquet(spark: SparkSession, path: str, schema: StructType,
-                   max_files_per_trigger: int = 1) -> DataFrame:
+                   max_bytes_per_trigger: int = BATCH_BYTES) -> DataFrame:
     """Read Parquet files as they arrive under ``path``, oldest first.
 
+    A micro-batch takes waiting files up to ``max_bytes_per_trigger``, at least
+    one, so its size is bounded and the number of batches grows with the data,
+    not with the number of files.
     A table stored as a single file is streamed as a one-file folder.
     """
     reader = (spark.readStream.schema(schema)
-              .option("maxFilesPerTrigger", max_files_per_trigger)
+              .option("maxBytesPerTrigger", max_bytes_per_trigger)
               .option("latestFirst", False))
     if is_directory(spark, path):
         return reader.parquet(path)
@@ -33,5 +39,5 @@ def stream_parquet(spark: SparkSession, path: str, schema: StructType,
 
 
 def stream_table(spark: SparkSession, tables_dir: str, name: str,
-                 max_files_per_trigger: int = 1) -> DataFrame:
-    return stream_parquet(spark, table_path(tables_dir, name), SCHEMAS[name], max_files_per_trigger)
+                 max_bytes_per_trigger: int = BATCH_BYTES) -> DataFrame:
+    return stream_parquet(spark, table_path(tables_dir, name), SCHEMAS[name], max_bytes_per_trigger)
