@@ -89,3 +89,17 @@ def test_products_take_memory_for_entries_not_for_rows_times_features():
     tracemalloc.stop()
     np.testing.assert_allclose(found, expected)
     assert peak < 1 << 20  # a matrix of these rows and features takes 64 MB
+
+
+def test_models_trained_at_a_time_fit_a_small_driver():
+    width = 36_000
+    count = svm.COEFFICIENTS_AT_ONCE // width
+    curve, target = np.linspace(1, 50, width), np.random.default_rng(1).random(width)
+    tracemalloc.start()
+    descent = svm.Descent(count, width, [10, 100])
+    for _ in range(15):
+        away = descent.trial - target
+        descent.advance(0.5 * (curve * away ** 2).sum(axis=1), curve * away)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert count > 1 and descent.steps.min() >= 10 and peak < 256 << 20
