@@ -66,6 +66,19 @@ def test_tasks_add_up_their_sums_before_the_driver_gets_them(data, monkeypatch):
     assert sum(values.size for _, (_, values) in received[-1]) == 1 + 12 + 12
 
 
+def test_rows_with_the_same_vector_are_trained_as_one(spark):
+    cases = [(0.0, {0: 1.0}), (1.0, {1: 1.0}), (1.0, {0: 1.0}), (0.0, {}), (1.0, {0: 0.6, 1: 0.8})]
+    rows = spark.createDataFrame([(c, Vectors.sparse(2, x)) for n, (c, x) in enumerate(cases) for _ in range(40 * n + 60)], ["label", "x"])
+    alone, together = svm.chunks(rows, "x", "label", 3), svm.chunks(rows, "x", "label", 3, grouped=True)
+    assert together.map(lambda chunk: len(chunk.labels)).sum() == len(cases)
+    for a, b in zip(svm.moments(alone, 2), svm.moments(together, 2)):
+        np.testing.assert_allclose(a, b)
+    (expected, _), (found, _) = (svm.fit(x, 2, 2, [(0.1, True)], [5]) for x in (alone, together))
+    np.testing.assert_allclose(found[0.1, True, 5].coefficients, expected[0.1, True, 5].coefficients, atol=1e-9)
+    model = expected[0.1, True, 5]
+    assert svm.confusion(together, model).tolist() == svm.confusion(alone, model).tolist()
+
+
 def test_confusion_and_weighted_f1(spark):
     cases = [(0.0, 0), (0.0, 0), (0.0, 1), (1.0, 1), (None, 0), (1.0, None)]
     rows = spark.createDataFrame([(c, Vectors.sparse(2, {} if i is None else {i: 1.0})) for c, i in cases], ["label", "x"])

@@ -23,8 +23,9 @@ import pandas as pd
 from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame, functions as F
 
-# Rows that are multiplied together, and their entries at a time.
-CHUNK_ROWS, BLOCK_ENTRIES = 2048, 1 << 14
+# Rows that are multiplied together, and their entries at a time: what a product
+# of so many entries needs stays in a core's cache.
+CHUNK_ROWS, BLOCK_ENTRIES = 5000, 1 << 12
 # Coefficients that are trained at a time; wider problems take several runs. The
 # driver keeps some thirty numbers for each, as the last steps of all models count.
 COEFFICIENTS_AT_ONCE = 600_000
@@ -63,12 +64,21 @@ class Sums:
             out[self.rows[first:last]] += np.matmul(self.value[start:end].reshape(n, 1, size), found)[:, 0]
             first, start = last, end
 
+    def owners(self) -> np.ndarray:
+        """The row of each entry."""
+        sizes, rows = np.array(self.blocks, int).reshape(-1, 2).T
+        return np.repeat(self.rows, np.repeat(sizes, rows))
+
 
 @dataclass(frozen=True)
 class Chunk:
-    """A few rows: labels (-1 if unknown), and their vectors' entries by row and by feature."""
+    """A few rows: labels (-1 if unknown), how many rows each stands for, and their vectors' entries by row and by feature.
+
+    Entries by feature are multiplied by the number of rows.
+    """
 
     labels: np.ndarray
+    counts: np.ndarray
     by_row: Sums
     by_feature: Sums
 
@@ -86,8 +96,13 @@ class LinearModel:
     intercepts: np.ndarray
 
 
-def chunks(rows: DataFrame, features: str, label: str, partitions: int) -> RDD:
-    """Labels and sparse vectors of ``rows`` as cached chunks in ``partitions`` parts."""
+def chunks(rows: DataFrame, features: str, label: str, partitions: int, grouped: bool = False) -> RDD:
+    """Labels and sparse vectors of ``rows`` as cached chunks in ``partitions`` parts.
+
+    With ``grouped``, rows with the same label and vector become one that counts
+    for all of them, in as many parts as their size asks for. That is for vectors
+    of few features, which take few different values however many rows there are.
+    """
 
     def packed(frames: Iterator[pd.DataFrame]) -> Iterator[Chunk]:
         for frame in frames:
@@ -95,8 +110,8 @@ def chunks(rows: DataFrame, features: str, label: str, partitions: int) -> RDD:
                 part = frame.iloc[at:at + CHUNK_ROWS]
                 sizes = [len(x) for x in part["i"]]
                 row, feature = np.repeat(np.arange(len(part)), sizes), np.concatenate(list(part["i"])).astype(np.int64)
-                value = np.concatenate(list(part["v"])).astype(float)
-                yield Chunk(part["label"].to_numpy(np.int64), Sums.of(row, feature, value), Sums.of(feature, row, value))
+                value, counts = np.concatenate(list(part["v"])).astype(float), part["n"].to_numpy(float)
+                yield Chunk(part["label"].to_numpy(np.int64), counts, Sums.of(row, feature, value), Sums.of(feature, row, value * counts[row]))
 
     def pickled(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for chunk in packed(frames):
@@ -107,7 +122,11 @@ def chunks(rows: DataFrame, features: str, label: str, partitions: int) -> RDD:
 
     vector = F.unwrap_udt(features)
     table = rows.select(F.coalesce(F.col(label).cast("int"), F.lit(-1)).alias("label"), vector["indices"].alias("i"), vector["values"].alias("v"))
-    return table.repartition(partitions).mapInPandas(pickled, "chunk binary").rdd.map(read).persist(StorageLevel.MEMORY_AND_DISK)
+    if grouped:
+        table = table.groupBy("label", "i", "v").agg(F.count(F.lit(1)).alias("n"))
+    else:
+        table = table.withColumn("n", F.lit(1)).repartition(partitions)
+    return table.mapInPandas(pickled, "chunk binary").rdd.map(read).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def _total(parts: RDD, size: int, summed: Callable[[Iterable[Chunk]], tuple]) -> tuple:
@@ -134,10 +153,11 @@ def moments(parts: RDD, width: int) -> tuple[int, np.ndarray, np.ndarray]:
     def summed(own: Iterable[Chunk]) -> tuple:
         n, first, second = np.zeros(1, int), np.zeros(width), np.zeros(width)
         for chunk in own:
-            n += len(chunk.labels)
+            n += int(chunk.counts.sum())
             entries = chunk.by_row
-            first += np.bincount(entries.column, entries.value, width)
-            second += np.bincount(entries.column, entries.value ** 2, width)
+            value = entries.value * chunk.counts[entries.owners()]
+            first += np.bincount(entries.column, value, width)
+            second += np.bincount(entries.column, value * entries.value, width)
         return n, first, second
 
     (n,), first, second = _total(parts, 2 * width, summed)
@@ -270,8 +290,8 @@ def _fit_together(parts: RDD, n: int, mean: np.ndarray, inverse: np.ndarray, mod
                 side = np.where(labels[:, None] == category, -1.0, 1.0).take(own, axis=0)
                 short = np.maximum(1 + side * chunk.margins(weights, offsets), 0)
                 pull = side * (short > 0)
-                loss += short.sum(axis=0)
-                pulls += pull.sum(axis=0)
+                loss += chunk.counts @ short
+                pulls += chunk.counts @ pull
                 chunk.by_feature.add(pull, gradient)
             return loss, pulls, gradient
 
@@ -299,7 +319,7 @@ def confusion(parts: RDD, model: LinearModel) -> np.ndarray:
         for chunk in own:
             margins = chunk.margins(weights, sent.value.intercepts)
             true = np.where(chunk.labels < 0, size, chunk.labels)
-            counts += np.bincount(true * size + margins.argmax(axis=1), minlength=len(counts))
+            counts += np.bincount(true * size + margins.argmax(axis=1), chunk.counts, len(counts)).astype(int)
         return (counts,)
 
     (counts,) = _total(parts, size * (size + 1), summed)

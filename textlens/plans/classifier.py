@@ -41,6 +41,8 @@ PERSIST = StorageLevel.MEMORY_AND_DISK
 # Rows per partition of a training set. Each pass of a solver is a job, so small
 # sets train in few tasks; large ones in tasks that are worth their start.
 FEW_ROWS, MANY_ROWS = 4096, 100_000
+# Vectors of up to so many selected features are trained once for all rows that share them.
+FEW_FEATURES = 16
 
 # The tuning grid, in Cartesian order with the last axis varying fastest.
 GRID_TOP_FEATURES = (10, 2000)
@@ -273,7 +275,7 @@ def prepared_rows(splits: DataFrame, feats: TrainedFeatures, k: int | None, p: i
         rows = vectors.where(F.col("split") == name)
         rows = rows.where(F.col("label").isNotNull()) if name == "train" else rows
         tasks = training_partitions(splits.where(F.col("split") == name).count(), splits.sparkSession.sparkContext.defaultParallelism)
-        chunks[name] = SVM.chunks(rows, col, "label", tasks)
+        chunks[name] = SVM.chunks(rows, col, "label", tasks, grouped=k is not None and k <= FEW_FEATURES)
     return PreparedRows(feats, k, p, chunks)
 
 
