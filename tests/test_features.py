@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from textlens.operators import features as FE
 from textlens.operators import selection as SE
-from textlens.operators.terms import with_terms
+from textlens.operators.terms import term_totals, with_terms
 
 
 def murmur3_32(data: bytes, seed: int = 42) -> int:
@@ -140,3 +140,19 @@ def test_p_values_match_mllib_test(spark, sf0001):
         assert ours[i]["dof"] == r["dof"]
         assert ours[i]["p_value"] == pytest.approx(r["p_value"], rel=1e-9, abs=1e-300)
         assert (ours[i]["p_value"] == 0) == (r["p_value"] == 0)
+
+
+def test_totals_read_each_text_once(spark):
+    rows = spark.createDataFrame([("a", ["x", "y", "x"]), ("a", ["x"]), (None, []), (None, None), (None, ["y"])], "category string, terms array<string>")
+    totals = term_totals(rows, ["category"])
+    assert {tuple(r) for r in totals.collect()} == {("a", "x", 3, 2), ("a", "y", 1, 1), (None, "y", 1, 1)}
+    assert totals._jdf.queryExecution().optimizedPlan().toString().count("LogicalRDD") == 1
+
+
+def test_vocabulary_counts_terms_once(spark):
+    rows = spark.createDataFrame([("a", ["x", "y", "x"]), ("b", ["x", "z"]), ("b", ["z", "y", "z"])], "category string, terms array<string>")
+    found = FE.vocabulary(rows, 2)
+    assert [r["term"] for r in found.orderBy("term_index").collect()] == ["x", "z"]
+    chosen = found.orderBy("term_index")
+    chosen.collect()
+    assert "ReusedExchange" in chosen._jdf.queryExecution().executedPlan().toString()
