@@ -97,3 +97,27 @@ def test_labels_go_to_the_reviews_whatever_their_estimated_size(spark, tmp_path)
         assert vectors.count() == 20
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
+def write_tables(spark, folder, reviews):
+    spark.createDataFrame(reviews, "review_id long, review_text string, category string").write.parquet(f"{folder}/reviews.parquet")
+    spark.createDataFrame([("the",)], "word string").write.parquet(f"{folder}/stop_words.parquet")
+
+
+def test_top_features_count_only_the_selected_terms(spark, tmp_path, monkeypatch):
+    write_tables(spark, tmp_path, [(1, "plain apple apple", "x"), (1, "plain fig", "y"), (2, "plain the", "y"), (2, "plain the", "y"), (3, None, None), (4, "plain apple", None)])
+    sizes = []
+    transform = jobs.FE.Featurizer.transform
+    monkeypatch.setattr(jobs.FE.Featurizer, "transform", lambda self, df: sizes.append(self.size) or transform(self, df))
+    monkeypatch.setattr(jobs._selection_slicer, "__defaults__", (2,))
+    got = jobs.document_top_features(spark, str(tmp_path)).collect()
+    assert sizes == [3, 2]  # to score all terms, and to rank the selected ones
+    # "plain" is in every labelled row, so it tells nothing apart and weighs nothing
+    assert_rows(got, [(1, 1, 1, "apple", 2 * math.log(5 / 2)), (1, 1, 2, "fig", math.log(5 / 2))])
+
+
+def test_top_features_keep_terms_without_weight(spark, tmp_path):
+    write_tables(spark, tmp_path, [(1, "plain apple apple", "x"), (1, "plain fig", "y"), (2, "plain the", "y"), (2, "plain the", "y"), (3, None, None)])
+    assert_rows(jobs.document_top_features(spark, str(tmp_path)).collect(),
+                [(1, 1, 1, "apple", 2 * math.log(5 / 2)), (1, 2, 0, "plain", 0.0), (1, 1, 2, "fig", math.log(5 / 2)), (1, 2, 0, "plain", 0.0),
+                 (2, 1, 0, "plain", 0.0), (2, 1, 0, "plain", 0.0)])

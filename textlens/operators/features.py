@@ -33,7 +33,7 @@ def idf_weight(n_documents: Column | str, doc_freq: Column | str) -> Column:
     return F.log((n.cast("double") + 1.0) / (df.cast("double") + 1.0))
 
 
-def vocabulary(df: DataFrame, size: int = DEFAULT_VOCABULARY_SIZE) -> DataFrame:
+def vocabulary(df: DataFrame, size: int = DEFAULT_VOCABULARY_SIZE, totals: DataFrame | None = None) -> DataFrame:
     """The ``size`` most frequent terms of the labelled rows, with IDF weights.
 
     Columns ``term_index, term, occurrences, doc_freq, idf``. Terms are ordered
@@ -45,10 +45,12 @@ def vocabulary(df: DataFrame, size: int = DEFAULT_VOCABULARY_SIZE) -> DataFrame:
     occurrence counts (one row per distinct count) gives the smallest count
     that still reaches ``size`` terms, and only terms at or above it are
     ordered. The ordered limit and the numbering window then run on about
-    ``size`` rows, however many distinct terms the corpus holds.
+    ``size`` rows, however many distinct terms the corpus holds. Both steps read
+    the term totals; Spark counts them once for both unless ``df`` is cached. Then
+    pass the labelled rows' ``term_totals``, cached too, as ``totals``.
     """
     rows = labelled(df)
-    totals = term_totals(rows).withColumnRenamed("documents", "doc_freq")
+    totals = (term_totals(rows) if totals is None else totals).withColumnRenamed("documents", "doc_freq")
     top = most_frequent(totals, size)
     # N is a scalar subquery: computed once and inlined, no join needed.
     n_rows = rows.agg(F.count(F.lit(1))).scalar()
@@ -111,6 +113,10 @@ class Featurizer:
         rows = vocab.select("term_index", "term", "idf").orderBy("term_index").collect()
         return cls([r["term"] for r in rows], [float(r["idf"]) for r in rows], input_col)
 
+    def restricted(self, indices: list[int]) -> "Featurizer":
+        """The same transform over the terms at ``indices`` only, in that order."""
+        return Featurizer([self.terms[i] for i in indices], [self.idf[i] for i in indices], self.input_col)
+
     @property
     def size(self) -> int:
         return len(self.terms)

@@ -45,21 +45,20 @@ def chi_square_test_scores(vectors: DataFrame, features: str = "tfidf",
                          F.col("pValue").cast("double").alias("p_value"))
 
 
-def chi_square_statistics(vectors: DataFrame, features: str = "tf",
-                          label: str = "label") -> DataFrame:
-    """``(index, statistic, dof, levels)`` per feature stored in some row.
+def label_parts(vectors: DataFrame, features: str = "tf", label: str = "label",
+                sizes: DataFrame | None = None) -> DataFrame:
+    """``(index, label, part, levels, S, L)`` per label and feature stored in its rows.
 
     For each feature, O counts rows per (value, label) over non-zero values.
-    With label totals L, N rows and S_c rows of label c where the feature is
-    non-zero, the zero level contributes ``(N - 2 df + sum_c S_c^2 / L_c) / Z``
-    with ``df = sum_c S_c`` and ``Z = N - df``, so only stored entries are
-    aggregated. ``statistic = N (sum O^2 / (level total * L) + zero part - 1)``.
+    ``part`` sums ``O^2 / (level total * L)`` over the label's cells, ``S`` is
+    their O and ``L`` the label's rows. ``levels`` adds up to the feature's
+    non-zero levels over all labels. ``sizes`` has ``L`` of each label; without
+    it the rows are counted.
     """
     entries = explode_vector(vectors.select(features, label), features, [label]) \
         .where(F.col("value") != 0)
-    labels = vectors.groupBy(label).agg(F.count(F.lit(1)).alias("L"))
-    n_rows = labels.agg(F.sum("L")).scalar()
-    n_labels = labels.agg(F.count(F.lit(1))).scalar()
+    # one row per class
+    labels = F.broadcast(label_sizes(vectors, label) if sizes is None else sizes)
     cells = (entries.groupBy("index", "value", label).agg(F.count(F.lit(1)).alias("O"))
              .join(labels, label))
     level = Window.partitionBy("index", "value")
@@ -68,8 +67,29 @@ def chi_square_statistics(vectors: DataFrame, features: str = "tf",
         "index", label,
         (F.col("O").cast("double") * F.col("O") / (F.sum("O").over(level) * F.col("L"))).alias("part"),
         (F.col(label) == F.min(label).over(level)).cast("int").alias("new_level"), "O", "L")
-    per_label = per_level_label.groupBy("index", label).agg(
+    return per_level_label.groupBy("index", label).agg(
         F.sum("part").alias("part"), F.sum("new_level").alias("levels"), F.sum("O").alias("S"), F.first("L").alias("L"))
+
+
+def label_sizes(vectors: DataFrame, label: str = "label") -> DataFrame:
+    """``L``, the number of rows, of each label."""
+    return vectors.groupBy(label).agg(F.count(F.lit(1)).alias("L"))
+
+
+def chi_square_statistics(vectors: DataFrame, features: str = "tf", label: str = "label",
+                          sizes: DataFrame | None = None, parts: DataFrame | None = None) -> DataFrame:
+    """``(index, statistic, dof, levels)`` per feature stored in some row.
+
+    With label totals L, N rows and S_c rows of label c where the feature is
+    non-zero, the zero level contributes ``(N - 2 df + sum_c S_c^2 / L_c) / Z``
+    with ``df = sum_c S_c`` and ``Z = N - df``, so only stored entries are
+    aggregated. ``statistic = N (sum O^2 / (level total * L) + zero part - 1)``.
+    ``sizes`` and ``parts`` are those of ``label_parts``, for callers that have them.
+    """
+    labels = label_sizes(vectors, label) if sizes is None else sizes
+    n_rows = labels.agg(F.sum("L")).scalar()
+    n_labels = labels.agg(F.count(F.lit(1))).scalar()
+    per_label = label_parts(vectors, features, label, sizes) if parts is None else parts
     per_feature = per_label.groupBy("index").agg(
         F.sum("part").alias("A"), F.sum("levels").alias("nonzero_levels"),
         F.sum(F.col("S").cast("double") * F.col("S") / F.col("L")).alias("B"),
@@ -87,15 +107,15 @@ def chi_square_statistics(vectors: DataFrame, features: str = "tf",
                     all_levels.cast("int").alias("levels")))
 
 
-def chi_square_scores(vectors: DataFrame, features: str = "tfidf",
-                      label: str = "label") -> DataFrame:
+def chi_square_scores(vectors: DataFrame, features: str = "tfidf", label: str = "label",
+                      sizes: DataFrame | None = None, parts: DataFrame | None = None) -> DataFrame:
     """``(index, statistic, dof, p_value)`` per stored feature.
 
     The statistic and degrees of freedom come from the sparse aggregation of
     ``chi_square_statistics``; the p-value is the same one-minus-CDF that
     MLlib's test reports, so selections agree with MLlib's selectors.
     """
-    stats = chi_square_statistics(vectors, features, label)
+    stats = chi_square_statistics(vectors, features, label, sizes, parts)
     return stats.select("index", "statistic", "dof",
                         chi_square_p_value("statistic", "dof").alias("p_value"))
 

@@ -71,6 +71,10 @@ class FeatureSpace:
                                     "category")
         return self.featurizer.transform(with_label)
 
+    def label_sizes(self) -> DataFrame:
+        """``L``, the number of labelled rows, of each label."""
+        return self.labels.select("label", F.col("n_documents").alias("L"))
+
 
 TERM_COLUMNS = ("review_id", "category", "terms", "n_tokens", "n_terms")
 
@@ -83,8 +87,10 @@ def cached_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def feature_space(spark: SparkSession, tables_dir: str) -> FeatureSpace:
     rows = cached_terms(spark, tables_dir)
-    vocab = FE.vocabulary(rows).persist(PERSIST)
+    totals = term_totals(rows).persist(PERSIST)
+    vocab = FE.vocabulary(rows, totals=totals).persist(PERSIST)
     featurizer = FE.Featurizer.from_vocabulary(vocab)
+    totals.unpersist()
     labels = FE.label_index(rows).persist(PERSIST)
     return FeatureSpace(rows, vocab, featurizer, labels)
 
@@ -92,7 +98,7 @@ def feature_space(spark: SparkSession, tables_dir: str) -> FeatureSpace:
 def _scores(space: FeatureSpace, vectors: DataFrame | None = None) -> DataFrame:
     """p-value, statistic and dof of every vocabulary term."""
     vectors = space.vectors() if vectors is None else vectors
-    tested = SE.chi_square_scores(vectors, "tfidf", "label")
+    tested = SE.chi_square_scores(vectors, "tfidf", "label", space.label_sizes())
     candidates = space.vocab.select(F.col("term_index").alias("index"))
     return SE.complete_scores(tested, candidates)
 
@@ -100,7 +106,7 @@ def _scores(space: FeatureSpace, vectors: DataFrame | None = None) -> DataFrame:
 def _statistics(space: FeatureSpace, vectors: DataFrame | None = None) -> DataFrame:
     """Statistic and dof of every vocabulary term, by DataFrame aggregation."""
     vectors = space.vectors() if vectors is None else vectors
-    stats = SE.chi_square_statistics(vectors, "tfidf", "label").drop("levels")
+    stats = SE.chi_square_statistics(vectors, "tfidf", "label", space.label_sizes()).drop("levels")
     candidates = space.vocab.select(F.col("term_index").alias("index"))
     return SE.complete_scores(stats, candidates)
 
@@ -258,21 +264,19 @@ def _selection_slicer(space: FeatureSpace, k: int = SELECTED_FEATURES):
 def document_top_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each labelled review's selected TF-IDF features, highest weight first.
 
-    The selected features are cut out of each row's vector, sorted within
-    the row and numbered, so no shuffle or row key is needed per review.
+    Only the selected terms are counted in each row, then sorted within the
+    row and numbered, so no shuffle or row key is needed per review.
     """
     space = feature_space(spark, tables_dir)
-    indices, slicer = _selection_slicer(space)
-    vectors = space.featurizer.transform(space.rows)
-    sliced = slicer.setInputCol("tfidf").setOutputCol("sel").transform(vectors)
-    sliced = slicer.copy().setInputCol("tf").setOutputCol("sel_tf").transform(sliced)
-    entries = F.filter(FE.vector_entries("sel", "sel_tf"), lambda e: e["value_1"] > 0)
+    indices, _ = _selection_slicer(space)
+    vectors = space.featurizer.restricted(indices).transform(space.rows)
+    entries = FE.vector_entries("tfidf")
     ordered = F.array_sort(entries, lambda a, b: F.when(a["value"] > b["value"], -1)
                            .when(a["value"] < b["value"], 1)
                            .when(a["index"] < b["index"], -1)
                            .when(a["index"] > b["index"], 1).otherwise(0))
     positions = F.array(*[F.lit(i) for i in indices]) if indices else F.array().cast("array<int>")
-    long = sliced.select("review_id", F.posexplode(ordered).alias("pos", "e"))
+    long = vectors.select("review_id", F.posexplode(ordered).alias("pos", "e"))
     long = long.select("review_id", (F.col("pos") + 1).cast("int").alias("rank"),
                        F.element_at(positions, F.col("e.index") + 1).alias("term_index"),
                        F.col("e.value").alias("weight"))
