@@ -123,11 +123,11 @@ def test_top_features_keep_terms_without_weight(spark, tmp_path):
                  (2, 1, 0, "plain", 0.0), (2, 1, 0, "plain", 0.0)])
 
 
-@pytest.mark.parametrize("job", ["selection_method_overlap"])
+@pytest.mark.parametrize("job", ["selection_method_overlap", "per_category_selected_terms"])
 def test_vectors_are_taken_apart_once(spark, tmp_path, monkeypatch, job):
     write_tables(spark, tmp_path, [(1, "plain apple apple", "x"), (2, "plain fig", "y"), (2, "plain fig", "y"), (3, None, None)])
     read = []
     explode = jobs.SE.explode_vector
     monkeypatch.setattr(jobs.SE, "explode_vector", lambda *a: read.append(a[1]) or explode(*a))
-    assert getattr(jobs, job)(spark, str(tmp_path)).count() == {"selection_method_overlap": 2}[job]
+    assert getattr(jobs, job)(spark, str(tmp_path)).count() == {"selection_method_overlap": 2, "per_category_selected_terms": 3}[job]
     assert read == ["tfidf"]

@@ -2,7 +2,9 @@ import math
 import struct
 
 import pytest
+from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from textlens.operators import features as FE
 from textlens.operators import selection as SE
@@ -156,3 +158,13 @@ def test_vocabulary_counts_terms_once(spark):
     chosen = found.orderBy("term_index")
     chosen.collect()
     assert "ReusedExchange" in chosen._jdf.queryExecution().executedPlan().toString()
+
+def test_contributions_and_statistics_can_share_their_sums(spark):
+    rows = spark.createDataFrame([(0.0, Vectors.sparse(3, [0, 1], [1.0, 2.0])), (1.0, Vectors.sparse(3, [0], [2.0])), (1.0, Vectors.sparse(3, [], []))],
+                                 T.StructType([T.StructField("label", T.DoubleType()), T.StructField("tf", VectorUDT())]))
+    parts = SE.label_parts(rows)
+    theirs = {r["index"]: r for r in SE.chi_square_test_scores(rows, "tf").collect()}
+    got = {r["index"]: r for r in SE.chi_square_statistics(rows, parts=parts).collect()}
+    assert set(got) == {0, 1} and all(got[i]["statistic"] == pytest.approx(theirs[i]["statistic"]) and got[i]["dof"] == theirs[i]["dof"] for i in got)
+    added = SE.category_contributions(rows, {0.0: 1, 1.0: 2}, "tf", parts=parts).groupBy("index").agg(F.sum("contribution")).collect()
+    assert {i: pytest.approx(x) for i, x in added} == {i: r["statistic"] for i, r in got.items()}
